@@ -29,9 +29,12 @@ SELECT range_id, lower_ip, upper_ip, country FROM (
 WHERE lower_ip IS NOT NULL AND upper_ip IS NOT NULL
 """
 
-# The range join in its plain form: every covering usable range, lowest range_id wins.
-IP_COUNTRY_JOIN_SQL = f"""
-WITH c AS ({CLEAN_TRANSACTIONS_SQL}),
+
+def located_sql(cleaned: str) -> str:
+    """The range join in its plain form over a cleaned-rows query: every
+    covering usable range is matched and the lowest range_id wins."""
+    return f"""
+WITH c AS ({cleaned}),
 r AS (SELECT * FROM ({IP_RANGES_PREPARE_SQL}) p WHERE lower_ip <= upper_ip),
 ci AS (SELECT row_id, {ipv4_sql('ip_address')} AS ip FROM c),
 m AS (SELECT ci.row_id, min(r.range_id) AS rid FROM ci JOIN r ON ci.ip BETWEEN r.lower_ip AND r.upper_ip
@@ -40,6 +43,9 @@ SELECT c.*, CASE WHEN m.rid IS NULL THEN 'Unknown' ELSE r2.country END AS countr
 FROM c LEFT JOIN m ON c.row_id = m.row_id LEFT JOIN r r2 ON r2.range_id = m.rid
 """
 
+
+IP_COUNTRY_JOIN_SQL = located_sql(CLEAN_TRANSACTIONS_SQL)
+
 GEOLOCATION_COVERAGE_SQL = f"""
 SELECT count(*) AS total_rows, count({ipv4_sql('ip_address')}) AS valid_addresses,
        count(DISTINCT country) AS distinct_countries
