@@ -144,3 +144,30 @@ def top_shared_devices(df: DataFrame, k: int = 10) -> DataFrame:
         "transaction_count",
         "fraud_rate",
     )
+
+
+def approx_users_per_device(df: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+    """Rows and an estimate of distinct users per device.
+
+    A HyperLogLog++ sketch per device (combined map-side, so the shared kiosk
+    device never gathers its users in one place) estimates every device.
+    Devices whose estimate is below ``exact_below`` are then counted exactly
+    from their (device, user) pairs; their rows are a small share of the
+    volume, and small counts must be exact.
+    """
+    rows = df.where(F.col("device_id").isNotNull())
+    sketch = rows.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.approx_count_distinct("user_id", rsd).alias("_estimate"),
+    )
+    small = sketch.where(F.col("_estimate") < exact_below).select("device_id")
+    exact = (
+        rows.join(small, on="device_id", how="left_semi")
+        .groupBy("device_id")
+        .agg(F.count_distinct("user_id").alias("_exact"))
+    )
+    return sketch.join(exact, on="device_id", how="left").select(
+        "device_id",
+        "transaction_count",
+        F.coalesce("_exact", "_estimate").cast("bigint").alias("users_estimate"),
+    )

@@ -239,3 +239,8 @@ def user_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_shared_devices(spark: SparkSession, folder: str) -> DataFrame:
     return entity.top_shared_devices(clean_transactions(spark, folder))
+
+
+def approx_users_per_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per device from sketches, exact for small devices."""
+    return entity.approx_users_per_device(clean_transactions(spark, folder))

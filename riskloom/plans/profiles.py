@@ -299,3 +299,62 @@ def top_by_fraud_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampling_recommendation(spark: SparkSession, folder: str) -> DataFrame:
     return profile.sampling_recommendation(features_base(spark, folder))
+
+
+def _long(df: DataFrame, section: str, group_col: str | None, value_cols: list[str]) -> DataFrame:
+    """Reshape a small report into (section, group, metric, value) rows."""
+    group = F.col(group_col).cast("string") if group_col else F.lit(None).cast("string")
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in value_cols])
+    )
+    return df.select(F.lit(section).alias("section"), group.alias("group"), stacked.alias("_m")).select(
+        "section", "group", "_m.metric", "_m.value"
+    )
+
+
+def purchase_profile_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw-purchase profile as one long table: balance, value and age
+    statistics, class comparisons, box statistics, category and hourly rates,
+    correlations and histogram counts."""
+    parts = [
+        _long(class_imbalance(spark, folder), "class_balance", None,
+              ["rows", "legitimate_count", "fraud_count", "fraud_rate", "imbalance_ratio"]),
+        _long(purchase_value_summary(spark, folder), "purchase_value", None, ["n", "mean", "median", "std", "p95"]),
+        _long(age_summary(spark, folder), "age", None, ["n", "mean", "median", "min", "max"]),
+        _long(summary_by_class(spark, folder), "by_class", "class", ["n", "value_mean", "value_std", "age_mean"]),
+        _long(box_stats(spark, folder).withColumn("_g", F.concat_ws(":", "scope", F.col("class").cast("string"))),
+              "purchase_value_box", "_g", ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outlier_count"]),
+        _long(fraud_rate_by_category(spark, folder).withColumn("_g", F.concat_ws(":", "category_column", "category_value")),
+              "rate_by_category", "_g", ["transaction_count", "fraud_rate"]),
+        _long(fraud_rate_by_hour(spark, folder), "rate_by_hour", "hour", ["transaction_count", "fraud_rate", "overall_rate"]),
+        _long(correlation_matrix(spark, folder).withColumn("_g", F.concat_ws(":", "column_a", "column_b")),
+              "correlation", "_g", ["r"]),
+        _long(histogram(spark, folder).withColumn("_g", F.concat_ws(":", "column_name", F.col("bin").cast("string"))),
+              "histogram", "_g", ["lower", "upper", "count"]),
+        _long(histogram_by_class(spark, folder).withColumn("_g", F.concat_ws(":", F.col("class").cast("string"), F.col("bin").cast("string"))),
+              "age_histogram_by_class", "_g", ["lower", "upper", "count"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def card_profile_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw card-payment profile as one long table: balance, amount
+    statistics by class, box statistics, time span and histograms by class."""
+    parts = [
+        _long(card_class_imbalance(spark, folder), "class_balance", None,
+              ["rows", "legitimate_count", "fraud_count", "fraud_rate", "imbalance_ratio"]),
+        _long(card_amount_by_class(spark, folder), "amount_by_class", "Class", ["n", "amount_mean", "amount_median"]),
+        _long(card_amount_box_stats(spark, folder), "amount_box", "Class",
+              ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outlier_count"]),
+        _long(credit_time_span(spark, folder), "time_span", None, ["min_time", "max_time", "span_hours"]),
+        _long(card_histogram_by_class(spark, folder).withColumn(
+            "_g", F.concat_ws(":", "column_name", F.col("Class").cast("string"), F.col("bin").cast("string"))),
+              "histogram_by_class", "_g", ["lower", "upper", "count"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
