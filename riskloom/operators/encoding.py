@@ -96,19 +96,21 @@ def fit(train: DataFrame, numeric=NUMERIC_MODEL_COLUMNS, categorical=CATEGORICAL
     for c in numeric:
         x = F.col(c).cast("double")
         aggs += [F.avg(x).alias(f"m_{c}"), F.stddev_pop(x).alias(f"s_{c}")]
-    stats = train.agg(*aggs).collect()[0]
+    stats = train.agg(*aggs).collect()[0] if aggs else {}
     means = {c: float(stats[f"m_{c}"]) for c in numeric}
     scales = {}
     for c in numeric:
         s = stats[f"s_{c}"]
         scales[c] = 1.0 if s is None or s == 0.0 else float(s)
+    vocab: dict[str, list] = {c: [] for c in categorical}
+    if not categorical:
+        return FittedPreprocessor(list(numeric), [], means, scales, vocab, seed)
     # Distinct values per column: bounded by the categories, not by the rows.
     stacked = train.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in categorical])
         ).alias("_e")
     ).select("_e.*").distinct()
-    vocab: dict[str, list] = {c: [] for c in categorical}
     for r in stacked.collect():
         vocab[r["column_name"]].append(r["value"])
     for c in categorical:
@@ -154,6 +156,15 @@ def encode_long(df: DataFrame, state: FittedPreprocessor, keep=("row_id", "split
     return df.select(*keep, F.explode(F.array(*entries)).alias("_e")).select(*keep, "_e.*")
 
 
+def _indicator(index):
+    """1.0 at the 1-based ``index``, 0.0 elsewhere (and everywhere when NULL)."""
+
+    def at(position):
+        return F.when(position == index, 1.0).otherwise(0.0)
+
+    return at
+
+
 def feature_vector(state: FittedPreprocessor):
     """The assembled feature array: scaled numeric values, then indicator blocks."""
     blocks = [F.array(*scaled_columns(state))]
@@ -161,10 +172,7 @@ def feature_vector(state: FittedPreprocessor):
         size = len(state.vocabularies[c])
         if size == 0:
             continue
-        idx = _index_expr(state, c)
-        blocks.append(
-            F.transform(F.sequence(F.lit(1), F.lit(size)), lambda i, idx=idx: F.when(i == idx, 1.0).otherwise(0.0))
-        )
+        blocks.append(F.transform(F.sequence(F.lit(1), F.lit(size)), _indicator(_index_expr(state, c))))
     return F.concat(*blocks)
 
 
