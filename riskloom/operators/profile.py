@@ -62,19 +62,20 @@ def class_distribution(df: DataFrame, label_col: str, table_name: str) -> DataFr
     )
 
 
-def numeric_summary(df: DataFrame, column: str, with_std: bool = True, with_p95: bool = True) -> DataFrame:
-    """n, mean, median and optionally std and 95th percentile of one column."""
+def numeric_summary(df: DataFrame, column: str, with_p95: bool = True) -> DataFrame:
+    """n, mean, median, sample std, min, max and optionally the 95th percentile."""
     values = present(df, column).select(F.col(column).cast("double").alias("_v"))
     probs = [0.5] + ([0.95] if with_p95 else [])
     names = ["median"] + (["p95"] if with_p95 else [])
-    q = exact_quantiles(values, "_v", probs, names=names).withColumn("_k", F.lit(0))
-    moments = values.agg(
-        F.avg("_v").alias("mean"),
-        F.stddev_samp("_v").alias("std"),
-        F.min("_v").alias("min"),
-        F.max("_v").alias("max"),
-    ).withColumn("_k", F.lit(0))
-    return q.join(moments, on="_k", how="inner").drop("_k")
+    q = exact_quantiles(
+        values,
+        "_v",
+        probs,
+        names=names,
+        extra_aggs=[F.avg("_v"), F.stddev_samp("_v"), F.min("_v"), F.max("_v")],
+    )
+    return q.select("n", *names, F.col("_x0").alias("mean"), F.col("_x1").alias("std"),
+                    F.col("_x2").alias("min"), F.col("_x3").alias("max"))
 
 
 def purchase_value_summary(purchases: DataFrame) -> DataFrame:
@@ -186,7 +187,11 @@ def box_stats(
     group_col: str | None = None,
     approximate: bool = False,
 ) -> DataFrame:
-    """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier count."""
+    """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier count.
+
+    The quartiles of the (few) groups come to the driver and return as literal
+    fences, so the whisker pass is one aggregate over the values.
+    """
     rows = present(df, column).select(
         *([F.col(group_col)] if group_col else []), F.col(column).cast("double").alias("_v")
     )
@@ -194,34 +199,37 @@ def box_stats(
         rows = rows.where(F.col(group_col).isNotNull())
     groups = [group_col] if group_col else []
     quant = approx_quantiles if approximate else exact_quantiles
-    q = quant(rows, "_v", [0.25, 0.5, 0.75], groups, names=["q1", "median", "q3"])
-    fences = q.select(
-        *groups,
-        "n",
-        "q1",
-        "median",
-        "q3",
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lf"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_uf"),
-    )
-    if not groups:
-        rows = rows.withColumn("_all", F.lit(0))
-        fences = fences.withColumn("_all", F.lit(0))
-        keys = ["_all"]
-    else:
-        keys = groups
-    # One fence row per group: broadcast.
-    joined = rows.join(F.broadcast(fences.select(*keys, "_lf", "_uf")), on=keys, how="inner")
-    whiskers = joined.groupBy(*keys).agg(
-        F.min(F.when(F.col("_v") >= F.col("_lf"), F.col("_v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("_v") <= F.col("_uf"), F.col("_v"))).alias("upper_whisker"),
-        F.sum(F.when((F.col("_v") < F.col("_lf")) | (F.col("_v") > F.col("_uf")), 1).otherwise(0))
-        .cast("bigint")
-        .alias("outlier_count"),
+    quartiles = quant(rows, "_v", [0.25, 0.5, 0.75], groups, names=["q1", "median", "q3"]).collect()
+
+    def group_is(r):
+        return (F.col(group_col) == F.lit(r[group_col])) if group_col else F.lit(True)
+
+    def per_group(value):
+        expr = None
+        for r in quartiles:
+            v = F.lit(value(r))
+            expr = F.when(group_is(r), v) if expr is None else expr.when(group_is(r), v)
+        return expr if expr is not None else F.lit(None)
+
+    lower_fence = per_group(lambda r: r["q1"] - 1.5 * (r["q3"] - r["q1"]))
+    upper_fence = per_group(lambda r: r["q3"] + 1.5 * (r["q3"] - r["q1"]))
+    v = F.col("_v")
+    grouped = rows.groupBy(*groups) if groups else rows.groupBy()
+    out = grouped.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.when(v >= lower_fence, v)).alias("lower_whisker"),
+        F.max(F.when(v <= upper_fence, v)).alias("upper_whisker"),
+        F.sum(F.when((v < lower_fence) | (v > upper_fence), 1).otherwise(0)).cast("bigint").alias("outlier_count"),
     )
-    out = fences.join(whiskers, on=keys, how="inner")
     return out.select(
-        *groups, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outlier_count"
+        *groups,
+        "n",
+        per_group(lambda r: r["q1"]).cast("double").alias("q1"),
+        per_group(lambda r: r["median"]).cast("double").alias("median"),
+        per_group(lambda r: r["q3"]).cast("double").alias("q3"),
+        "lower_whisker",
+        "upper_whisker",
+        "outlier_count",
     )
 
 

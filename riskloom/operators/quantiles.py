@@ -9,26 +9,39 @@ puts a whole group in one task.  Instead:
    sketch evaluated just below and just above each target probability, which
    brackets the target ranks;
 2. one aggregate counts, per group and target, the values below the bracket;
-3. only the values inside the bracket (a few per ten thousand at the default
+3. only the values inside a bracket (a few per ten thousand at the default
    accuracy) are ranked with a window, offset by the count from step 2.
 
-A bracket that misses its target (the sketch's guarantee makes this rare) is
-detected from the counts, and those targets are recomputed with the whole
-group as the bracket, so the result is always exact.
+The per-group statistics are a handful of numbers (groups are few: label
+values), so they come to the driver and go back into the plan as literals; no
+join is needed.  A bracket that misses its target (the sketch's guarantee
+makes this rare) is detected and that target is redone with the whole group
+as its bracket, so the result is always exact.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 200_000
 
 
-def _group_cols(group_cols: Sequence[str]) -> list[str]:
-    return list(group_cols)
+def _match(groups: list[str], key: tuple) -> Column:
+    cond = F.lit(True)
+    for g, v in zip(groups, key):
+        cond = cond & (F.col(g) == F.lit(v))
+    return cond
+
+
+def _case(pairs: list[tuple[Column, object]], default=None) -> Column:
+    expr = None
+    for cond, value in pairs:
+        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
+    return expr if expr is not None else F.lit(default)
 
 
 def exact_quantiles(
@@ -38,90 +51,85 @@ def exact_quantiles(
     group_cols: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
     names: Sequence[str] | None = None,
+    extra_aggs: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per group: group columns, ``n`` and one column per probability.
+    """One row per group: group columns, ``n``, one column per probability and
+    any ``extra_aggs`` (aggregates over the same values).
 
     ``df`` must hold only the values to rank (no NULL or NaN values).
     """
-    groups = _group_cols(group_cols) or ["_all"]
-    if "_all" in groups:
-        df = df.withColumn("_all", F.lit(0))
+    groups = list(group_cols)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     margin = 3.0 / accuracy
     lows = [max(p - margin, 0.0) for p in probs]
     highs = [min(p + margin, 1.0) for p in probs]
     values = df.select(*groups, F.col(value_col).cast("double").alias("_v"))
-    sketch = values.groupBy(*groups).agg(
+    grouped = values.groupBy(*groups) if groups else values.groupBy()
+    extra_names = [f"_x{i}" for i in range(len(extra_aggs))]
+    sketch = grouped.agg(
         F.count(F.lit(1)).alias("n"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
         F.percentile_approx("_v", lows + highs, accuracy).alias("_probe"),
-    )
-    targets = sketch.select(
-        *groups,
-        "n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_qi"),
-                        F.lit(float(p)).alias("_p"),
-                        F.when(F.lit(lows[i]) <= 0.0, F.col("_min"))
-                        .otherwise(F.col("_probe")[i])
-                        .alias("_lo"),
-                        F.when(F.lit(highs[i]) >= 1.0, F.col("_max"))
-                        .otherwise(F.col("_probe")[len(probs) + i])
-                        .alias("_hi"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("_t"),
-        "_min",
-        "_max",
-    ).select(*groups, "n", "_t.*", "_min", "_max")
-    targets = targets.withColumn("_pos", F.col("_p") * (F.col("n") - 1)).withColumn(
-        "_k0", F.floor("_pos").cast("bigint")
-    ).withColumn("_k1", F.ceil("_pos").cast("bigint"))
-
-    result = _select_ranks(values, targets, groups)
-    misses = result.where(~F.col("_ok")).select(*groups, "_qi")
-    if misses.limit(1).count() > 0:
-        wide = targets.join(misses, on=[*groups, "_qi"], how="left_semi").withColumn(
-            "_lo", F.col("_min")
-        ).withColumn("_hi", F.col("_max"))
-        fixed = _select_ranks(values, wide, groups)
-        result = result.join(misses, on=[*groups, "_qi"], how="left_anti").unionByName(fixed)
-
-    pivot = result.groupBy(*groups).agg(
-        F.first("n").alias("n"),
-        *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)],
-    )
-    return pivot.select(*[g for g in groups if g != "_all"], "n", *names)
-
-
-def _select_ranks(values: DataFrame, targets: DataFrame, groups: list[str]) -> DataFrame:
-    """Values at ranks k0 and k1 of each target, located inside its bracket."""
-    small_targets = F.broadcast(targets)
-    keys = groups + ["_qi"]
-    joined = values.join(small_targets, on=groups, how="inner")
-    below = joined.groupBy(*keys).agg(F.sum(F.when(F.col("_v") < F.col("_lo"), 1).otherwise(0)).alias("_below"))
-    inside = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    order = Window.partitionBy(*keys).orderBy("_v")
-    ranked = inside.withColumn("_rank", F.row_number().over(order) - 1).join(below, on=keys, how="inner")
-    ranked = ranked.withColumn("_rank", F.col("_rank") + F.col("_below"))
-    picked = ranked.groupBy(*keys).agg(
-        F.max(F.when(F.col("_rank") == F.col("_k0"), F.col("_v"))).alias("_v0"),
-        F.max(F.when(F.col("_rank") == F.col("_k1"), F.col("_v"))).alias("_v1"),
-    )
-    # Every target keeps a row: an empty bracket shows up as a miss.
-    picked = targets.select(*keys, "n", "_pos", "_k0").join(picked, on=keys, how="left")
-    return picked.select(
-        *keys,
-        "n",
-        (F.col("_v0") + (F.col("_pos") - F.col("_k0")) * (F.col("_v1") - F.col("_v0"))).alias("_q"),
-        (F.col("_v0").isNotNull() & F.col("_v1").isNotNull()).alias("_ok"),
-    )
+        *[a.alias(n) for a, n in zip(extra_aggs, extra_names)],
+    ).collect()
+
+    targets = []
+    for s in sketch:
+        key = tuple(s[g] for g in groups)
+        for i, p in enumerate(probs):
+            lo = s["_min"] if lows[i] <= 0.0 else s["_probe"][i]
+            hi = s["_max"] if highs[i] >= 1.0 else s["_probe"][len(probs) + i]
+            pos = p * (s["n"] - 1)
+            targets.append(dict(key=key, qi=i, lo=lo, hi=hi, pos=pos, k0=math.floor(pos), k1=math.ceil(pos),
+                                vmin=s["_min"], vmax=s["_max"]))
+    found = _select_ranks(values, groups, targets)
+    missed = [t for t in targets if found.get((t["key"], t["qi"])) is None]
+    if missed:
+        for t in missed:
+            t["lo"], t["hi"] = t["vmin"], t["vmax"]
+        found.update(_select_ranks(values, groups, missed))
+
+    # The answer is assembled from the sketch rows: one per group.
+    result = grouped.agg(F.count(F.lit(1)).alias("n"), *[a.alias(n) for a, n in zip(extra_aggs, extra_names)])
+    cols = [*groups, "n"]
+    for i, name in enumerate(names):
+        pairs = [(_match(groups, t["key"]), found[(t["key"], t["qi"])]) for t in targets if t["qi"] == i]
+        cols.append(_case(pairs).cast("double").alias(name))
+    cols += [F.col(n).alias(n) for n in extra_names]
+    return result.select(*cols)
+
+
+def _select_ranks(values: DataFrame, groups: list[str], targets: list[dict]) -> dict:
+    """Interpolated quantile of each target, or None where its bracket missed."""
+    if not targets:
+        return {}
+    ids = list(range(len(targets)))
+    in_bracket = [
+        F.when(_match(groups, t["key"]) & (F.col("_v") >= F.lit(t["lo"])) & (F.col("_v") <= F.lit(t["hi"])), F.lit(j))
+        for j, t in zip(ids, targets)
+    ]
+    below = values.agg(
+        *[F.sum(F.when(_match(groups, t["key"]) & (F.col("_v") < F.lit(t["lo"])), 1).otherwise(0)).alias(f"b{j}")
+          for j, t in zip(ids, targets)]
+    ).collect()[0]
+    offsets = {j: (below[f"b{j}"] or 0) for j in ids}
+    inside = values.select("_v", F.explode(F.array(*in_bracket)).alias("_t")).where(F.col("_t").isNotNull())
+    order = Window.partitionBy("_t").orderBy("_v")
+    offset = _case([(F.col("_t") == j, offsets[j]) for j in ids], 0)
+    ranked = inside.withColumn("_rank", F.row_number().over(order) - 1 + offset)
+    k0 = _case([(F.col("_t") == j, t["k0"]) for j, t in zip(ids, targets)])
+    k1 = _case([(F.col("_t") == j, t["k1"]) for j, t in zip(ids, targets)])
+    picked = ranked.groupBy("_t").agg(
+        F.max(F.when(F.col("_rank") == k0, F.col("_v"))).alias("v0"),
+        F.max(F.when(F.col("_rank") == k1, F.col("_v"))).alias("v1"),
+    ).collect()
+    out: dict = {(t["key"], t["qi"]): None for t in targets}
+    for r in picked:
+        t = targets[r["_t"]]
+        if r["v0"] is not None and r["v1"] is not None:
+            out[(t["key"], t["qi"])] = r["v0"] + (t["pos"] - t["k0"]) * (r["v1"] - r["v0"])
+    return out
 
 
 def approx_quantiles(
@@ -133,7 +141,7 @@ def approx_quantiles(
     names: Sequence[str] | None = None,
 ) -> DataFrame:
     """One mergeable sketch per group; each value is within 1/accuracy in rank."""
-    groups = _group_cols(group_cols)
+    groups = list(group_cols)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     grouped = df.groupBy(*groups) if groups else df.groupBy()
     out = grouped.agg(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import cleaning, features, geo, profile, rates
+from riskloom.operators import cleaning, features, geo, rates
 from riskloom.plans.cleaning import CLEAN_CREDIT_SQL
 from riskloom.plans.features import FEATURES_BASE_SQL
 from riskloom.schemas import PURCHASES
@@ -36,22 +36,31 @@ FROM r, k
 
 
 def summary(engineered: DataFrame, credit: DataFrame) -> DataFrame:
-    """Shapes and fraud rates of both outputs with the recommended ratio."""
-    fraud = engineered.agg(F.count(F.lit(1)).alias("fraud_rows"), F.avg("class").alias("fraud_rate")).withColumn("_k", F.lit(0))
-    cards = credit.agg(F.count(F.lit(1)).alias("credit_rows"), F.avg("Class").alias("credit_fraud_rate")).withColumn("_k", F.lit(0))
-    advice = profile.sampling_recommendation(engineered).select("sampling_strategy").withColumn("_k", F.lit(0))
-    return (
-        fraud.join(cards, on="_k")
-        .join(advice, on="_k")
-        .select(
-            "fraud_rows",
-            F.lit(FRAUD_FEATURE_COLUMNS).alias("fraud_columns"),
-            "credit_rows",
-            F.lit(CREDIT_COLUMNS).alias("credit_columns"),
-            "fraud_rate",
-            "credit_fraud_rate",
-            "sampling_strategy",
-        )
+    """Shapes and fraud rates of both outputs with the recommended ratio.
+
+    Both tables feed one conditional aggregate over their union, so the single
+    summary row needs no join.
+    """
+    labels = engineered.select(F.lit(True).alias("_fraud"), F.col("class").alias("_label")).unionByName(
+        credit.select(F.lit(False).alias("_fraud"), F.col("Class").alias("_label"))
+    )
+    fraud, cards = F.col("_fraud"), ~F.col("_fraud")
+    agg = labels.agg(
+        F.count(F.when(fraud, 1)).alias("fraud_rows"),
+        F.avg(F.when(fraud, F.col("_label"))).alias("fraud_rate"),
+        F.coalesce(F.sum(F.when(fraud, F.col("_label"))), F.lit(0)).alias("_fraud_sum"),
+        F.count(F.when(cards, 1)).alias("credit_rows"),
+        F.avg(F.when(cards, F.col("_label"))).alias("credit_fraud_rate"),
+    )
+    rate = F.try_divide(F.col("_fraud_sum").cast("double"), F.col("fraud_rows"))
+    return agg.select(
+        "fraud_rows",
+        F.lit(FRAUD_FEATURE_COLUMNS).alias("fraud_columns"),
+        "credit_rows",
+        F.lit(CREDIT_COLUMNS).alias("credit_columns"),
+        "fraud_rate",
+        "credit_fraud_rate",
+        F.when(rate < 0.01, 0.2).when(rate < 0.05, 0.3).otherwise(0.5).alias("sampling_strategy"),
     )
 
 
