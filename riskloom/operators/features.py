@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.time import age_group, day_of_week, hours_between, time_category
 from riskloom.operators import entity
 from riskloom.operators.sequence import user_sequence
+from riskloom.session import checkpoint_root
 
 COMMON_BROWSERS = ["Chrome", "Safari", "Firefox"]
 
@@ -83,6 +84,11 @@ def features_base(located: DataFrame, extended: bool = False, fit: DataFrame | N
     input rows themselves.
     """
     extra = [value_per_hour_column(), is_common_browser_column(), time_category_column()] if extended else []
+    # The located rows feed six branches (two window inputs and three entity
+    # aggregates); materialise them once in the checkpoint folder instead of
+    # re-running cleaning and the range join in every branch.
+    checkpoint_root(located.sparkSession)
+    located = located.checkpoint()
     rows = located.select(
         "*",
         *calendar_columns(),
@@ -97,7 +103,9 @@ def features_base(located: DataFrame, extended: bool = False, fit: DataFrame | N
         "transactions_24h",
         F.when(F.col("user_id").isNotNull(), F.col("transactions_24h")),
     )
-    fit_rows = fit
+    # Statistics come from the located rows themselves (or the given fit rows),
+    # not from the windowed rows, so their aggregates share the input's scan.
+    fit_rows = located if fit is None else fit
     rows = entity.add_user_stats(rows, fit_rows)
     rows = entity.add_device_stats(rows, fit_rows)
     rows = entity.add_country_risk(rows, fit_rows)
