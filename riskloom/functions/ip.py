@@ -25,20 +25,27 @@ IPV4_TEXT_PATTERN = "^" + "\\.".join([_PART] * 4) + "$"
 _PLACE = [16777216, 65536, 256, 1]
 
 
+_WS_CHARS = " \t\n\r\f\x0b"
+
+
 def _octets(text: Column) -> list[Column]:
-    return [F.regexp_extract(text, IPV4_TEXT_PATTERN, i + 1).try_cast("bigint") for i in range(4)]
+    parts = F.split(text, "\\.", -1)
+    return [F.btrim(F.try_element_at(parts, F.lit(i + 1)), F.lit(_WS_CHARS)).try_cast("bigint") for i in range(4)]
 
 
 def ipv4_to_int(text: Column | str) -> Column:
-    """Integer value of a dotted IPv4 address, NULL when the text is invalid."""
+    """Integer value of a dotted IPv4 address, NULL when the text is invalid.
+
+    One regular-expression match decides the shape; the parts are then cut
+    with split and trim, so a row costs one regex evaluation.
+    """
     if isinstance(text, str):
         text = F.col(text)
     octets = _octets(text)
-    in_range = None
+    in_range = text.rlike(IPV4_TEXT_PATTERN)
     value = None
     for octet, place in zip(octets, _PLACE):
-        ok = octet.between(0, 255)
-        in_range = ok if in_range is None else in_range & ok
+        in_range = in_range & octet.between(0, 255)
         term = octet * F.lit(place)
         value = term if value is None else value + term
     return F.when(in_range, value).cast("bigint")

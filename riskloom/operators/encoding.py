@@ -156,13 +156,15 @@ def encode_long(df: DataFrame, state: FittedPreprocessor, keep=("row_id", "split
     return df.select(*keep, F.explode(F.array(*entries)).alias("_e")).select(*keep, "_e.*")
 
 
-def _indicator(index):
-    """1.0 at the 1-based ``index``, 0.0 elsewhere (and everywhere when NULL)."""
+def _indicator_block(index, size: int):
+    """``size`` doubles: 1.0 at the 1-based ``index``, 0.0 elsewhere (all 0.0 when NULL).
 
-    def at(position):
-        return F.when(position == index, 1.0).otherwise(0.0)
-
-    return at
+    Built from array_repeat and concat, which run compiled, instead of a
+    per-element lambda.
+    """
+    zero, one = F.lit(0.0), F.array(F.lit(1.0))
+    hit = F.concat(F.array_repeat(zero, index - 1), one, F.array_repeat(zero, F.lit(size) - index))
+    return F.when(index.isNull(), F.array_repeat(zero, size)).otherwise(hit)
 
 
 def feature_vector(state: FittedPreprocessor):
@@ -172,7 +174,7 @@ def feature_vector(state: FittedPreprocessor):
         size = len(state.vocabularies[c])
         if size == 0:
             continue
-        blocks.append(F.transform(F.sequence(F.lit(1), F.lit(size)), _indicator(_index_expr(state, c))))
+        blocks.append(_indicator_block(_index_expr(state, c), size))
     return F.concat(*blocks)
 
 
