@@ -52,3 +52,35 @@ def read_csv_files(spark: SparkSession, path: str, schema: StructType) -> DataFr
         .option("nanValue", "NaN")
         .csv(path)
     )
+
+
+def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered CSV files as numbered text lines: ``line_id, file_name, line_no, line``.
+
+    Files are read as text in parallel (large files split into blocks).  Lines
+    keep file order: within a file, rows are numbered by (block start, position
+    within the block), using per-block line counts (a small table) as offsets.
+    The result feeds the typed parsers in ``riskloom.sources.csv_lines``.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    raw = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+    blocks = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    in_file = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(in_file), F.lit(0)))
+    numbered = raw.join(F.broadcast(blocks.select("file_name", "_block", "_offset", "_first")), on=["file_name", "_block"])
+    numbered = numbered.withColumn("line_no", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int"))
+    files = Window.orderBy("file_name")
+    file_rank = blocks.select("file_name").distinct().withColumn("_file", F.row_number().over(files))
+    return numbered.join(F.broadcast(file_rank), on="file_name").select(
+        (F.col("_file").cast("bigint") * F.lit(1 << 32) + F.col("line_no")).alias("line_id"),
+        "file_name",
+        "line_no",
+        "line",
+    )

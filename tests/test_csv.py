@@ -63,3 +63,25 @@ def test_range_ids_follow_file_then_line_order(spark):
     ]
     out = [(r["file_name"][-5], r["range_id"], r["country"]) for r in csv_lines.range_rows(_lines(spark, data)).orderBy("range_id").collect()]
     assert out == [("a", 1, "Australia"), ("a", 2, "France"), ("b", 3, "Korea, Republic of")]
+
+
+def test_delivered_files_read_as_numbered_lines(spark, tmp_path):
+    from riskloom.plans.ingest import read_deliveries
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # Made-up deliveries: one purchase file and one range file.
+    (folder / "fraud_data_1.csv").write_text(
+        "user_id,signup_time,purchase_time,purchase_value,device_id,source,browser,sex,age,ip_address,class\n"
+        "1,2026-01-01 00:00:00,2026-01-01 02:00:00,10.5,D,SEO,Chrome,M,30,1.2.3.4,0\n"
+        "2,2026-01-01 00:00:00,2026-01-01 03:00:00,NA,D,Ads,IE,F,25.9,5.6.7.8,1\r\n"
+    )
+    (folder / "ip_address_to_country_1.csv").write_text(
+        "lower_bound_ip_address,upper_bound_ip_address,country\n1.0.0.0,1.255.255.255,\"Korea, Republic of\"\n"
+    )
+    out = read_deliveries(spark, str(folder))
+    rows = sorted(out["purchases"].collect(), key=lambda r: r["user_id"])
+    assert [r["user_id"] for r in rows] == [1, 2]
+    assert rows[1]["purchase_value"] is None and rows[1]["age"] == 25 and rows[1]["class"] == 1
+    ranges = out["ip_country_ranges"].collect()
+    assert [(r["range_id"], r["country"]) for r in ranges] == [(1, "Korea, Republic of")]
