@@ -171,3 +171,21 @@ def approx_users_per_device(df: DataFrame, exact_below: int = 1000, rsd: float =
         "transaction_count",
         F.coalesce("_exact", "_estimate").cast("bigint").alias("users_estimate"),
     )
+
+
+def device_risk_summary(features: DataFrame) -> DataFrame:
+    """One risk profile per device: volume, users, amounts, fraud rate, peak
+    24-hour velocity of its purchases and countries seen."""
+    return (
+        features.where(F.col("device_id").isNotNull())
+        .groupBy("device_id")
+        .agg(
+            F.count(F.lit(1)).alias("transaction_count"),
+            F.count_distinct("user_id").alias("distinct_users"),
+            F.sum("purchase_value").alias("total_amount"),
+            F.avg("purchase_value").alias("avg_amount"),
+            F.avg("class").alias("fraud_rate"),
+            F.max("transactions_24h").alias("max_transactions_24h"),
+            F.count_distinct("country").alias("distinct_countries"),
+        )
+    )

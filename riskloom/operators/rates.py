@@ -132,3 +132,34 @@ def top_by_fraud_rate(country_report: DataFrame, category_report: DataFrame, k:
         "fraud_rate",
     )
     return countries.unionByName(browsers)
+
+
+# Bands of hours from signup to purchase, with their lower bounds (right-open):
+# negative, under 1 hour, 1-24 hours, 1-7 days, 7-30 days, 30 days and more.
+SIGNUP_GAP_BANDS = [
+    ("negative", None),
+    ("<1h", 0.0),
+    ("1h-24h", 1.0),
+    ("1d-7d", 24.0),
+    ("7d-30d", 168.0),
+    (">=30d", 720.0),
+]
+
+
+def signup_gap_band(hours: F.Column) -> F.Column:
+    expr = F.when(hours < 0, SIGNUP_GAP_BANDS[0][0])
+    for (label, lo), (_, hi) in zip(SIGNUP_GAP_BANDS[1:], SIGNUP_GAP_BANDS[2:] + [(None, None)]):
+        cond = hours >= lo if hi is None else (hours >= lo) & (hours < hi)
+        expr = expr.when(cond, label)
+    return expr
+
+
+def fraud_rate_by_signup_gap(features: DataFrame) -> DataFrame:
+    """Labelled rows and fraud rate per band of time since signup."""
+    banded = features.where(F.col("time_since_signup").isNotNull()).withColumn(
+        "signup_gap", signup_gap_band(F.col("time_since_signup"))
+    )
+    order = F.create_map(*[x for i, (label, _) in enumerate(SIGNUP_GAP_BANDS) for x in (F.lit(label), F.lit(i + 1))])
+    return banded.groupBy("signup_gap").agg(
+        F.count("class").alias("transaction_count"), F.avg("class").alias("fraud_rate")
+    ).select(F.try_element_at(order, F.col("signup_gap")).cast("int").alias("band"), "signup_gap", "transaction_count", "fraud_rate")

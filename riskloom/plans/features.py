@@ -244,3 +244,34 @@ def top_shared_devices(spark: SparkSession, folder: str) -> DataFrame:
 def approx_users_per_device(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct users per device from sketches, exact for small devices."""
     return entity.approx_users_per_device(clean_transactions(spark, folder))
+
+
+DEVICE_RISK_SUMMARY_SQL = f"""
+SELECT device_id, count(*) AS transaction_count, count(DISTINCT user_id) AS distinct_users,
+  sum(purchase_value) AS total_amount, avg(purchase_value) AS avg_amount, avg(class) AS fraud_rate,
+  max(transactions_24h) AS max_transactions_24h, count(DISTINCT country) AS distinct_countries
+FROM ({FEATURES_BASE_SQL}) f WHERE device_id IS NOT NULL GROUP BY device_id
+"""
+
+FRAUD_RATE_BY_SIGNUP_GAP_SQL = f"""
+SELECT CAST(CASE signup_gap WHEN 'negative' THEN 1 WHEN '<1h' THEN 2 WHEN '1h-24h' THEN 3 WHEN '1d-7d' THEN 4
+            WHEN '7d-30d' THEN 5 ELSE 6 END AS INTEGER) AS band,
+  signup_gap, count(class) AS transaction_count, avg(class) AS fraud_rate
+FROM (SELECT class, CASE WHEN time_since_signup < 0 THEN 'negative' WHEN time_since_signup < 1 THEN '<1h'
+        WHEN time_since_signup < 24 THEN '1h-24h' WHEN time_since_signup < 168 THEN '1d-7d'
+        WHEN time_since_signup < 720 THEN '7d-30d' ELSE '>=30d' END AS signup_gap
+      FROM ({FEATURES_BASE_SQL}) f WHERE time_since_signup IS NOT NULL) b
+GROUP BY signup_gap
+"""
+
+
+def device_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One risk profile per device over the base features."""
+    return entity.device_risk_summary(features_base(spark, folder))
+
+
+def fraud_rate_by_signup_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud rate by how soon after signup the purchase happened."""
+    from riskloom.operators import rates
+
+    return rates.fraud_rate_by_signup_gap(features_base(spark, folder))

@@ -37,3 +37,15 @@ def test_reports_have_no_cross_joins(spark, small_dir):
     for job in (profiles.box_stats, profiles.histogram, profiles.fraud_rate_by_hour, profiles.purchase_value_summary):
         plan = _plan(job(spark, small_dir))
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, job.__name__
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = sorted(features.features_base(spark, small_dir).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        b = sorted(features.features_base(spark, small_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
