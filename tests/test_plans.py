@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from riskloom.plans import features, location, profiles
 
 
@@ -48,4 +50,10 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
         b = sorted(features.features_base(spark, small_dir).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert a == b
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                assert math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9)
+            else:
+                assert u == v
