@@ -63,10 +63,19 @@ def field(name: str) -> Column:
 def strict_timestamp(c: Column, name: str) -> Column:
     """Parse a zone-less time; any non-missing text in another form fails the job."""
     return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).when(
-        c.rlike(TIME_PATTERN), c.cast("timestamp_ntz")
+        c.rlike(TIME_PATTERN), strict_cast(c, "timestamp_ntz", name)
     ).otherwise(F.raise_error(F.concat(F.lit(f"invalid {name}: "), c)).cast("timestamp_ntz"))
 
 
+def strict_cast(c: Column, to: str, name: str) -> Column:
+    """Cast a non-missing field, failing the job when it does not convert.
+
+    The check does not depend on the session's ANSI setting.
+    """
+    converted = c.try_cast(to)
+    return F.when(c.isNotNull() & converted.isNull(), F.raise_error(F.concat(F.lit(f"invalid {name}: "), c)).cast(to)).otherwise(converted)
+
+
 def purchase_rows(lines: DataFrame) -> DataFrame:
     """Typed purchase rows from ``fraud_data_*.csv`` lines."""
     data = split_lines(lines, PURCHASE_FILES)
@@ -74,17 +83,17 @@ def purchase_rows(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "line_id",
-        field("user_id").cast("bigint").alias("user_id"),
+        strict_cast(field("user_id"), "bigint", "user_id").alias("user_id"),
         strict_timestamp(field("signup_time"), "signup_time").alias("signup_time"),
         strict_timestamp(field("purchase_time"), "purchase_time").alias("purchase_time"),
-        field("purchase_value").cast("double").alias("purchase_value"),
+        strict_cast(field("purchase_value"), "double", "purchase_value").alias("purchase_value"),
         field("device_id").alias("device_id"),
         field("source").alias("source"),
         field("browser").alias("browser"),
         field("sex").alias("sex"),
-        field("age").cast("double").cast("int").alias("age"),
+        strict_cast(strict_cast(field("age"), "double", "age"), "int", "age").alias("age"),
         field("ip_address").alias("ip_address"),
-        field("class").cast("int").alias("class"),
+        strict_cast(field("class"), "int", "class").alias("class"),
     )
 
 
@@ -106,8 +115,8 @@ def card_rows(lines: DataFrame) -> DataFrame:
     return data.select(
         "file_name",
         "line_no",
-        *[field(c).cast("double").alias(c) for c in CARD_NUMERIC_COLUMNS],
-        field("Class").cast("int").alias("Class"),
+        *[strict_cast(field(c), "double", c).alias(c) for c in CARD_NUMERIC_COLUMNS],
+        strict_cast(field("Class"), "int", "Class").alias("Class"),
     )
 
 

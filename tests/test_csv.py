@@ -85,3 +85,17 @@ def test_delivered_files_read_as_numbered_lines(spark, tmp_path):
     assert rows[1]["purchase_value"] is None and rows[1]["age"] == 25 and rows[1]["class"] == 1
     ranges = out["ip_country_ranges"].collect()
     assert [(r["range_id"], r["country"]) for r in ranges] == [(1, "Korea, Republic of")]
+
+
+def test_bad_number_fails_without_ansi(spark):
+    data = [
+        (1, "fraud_data_c.csv", 1, "user_id,signup_time,purchase_time,purchase_value,device_id,source,browser,sex,age,ip_address,class"),
+        (2, "fraud_data_c.csv", 2, "7,2026-01-01 00:00:00,2026-01-01 00:00:00,twelve,D,SEO,IE,M,30,1.2.3.4,0"),
+    ]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            csv_lines.purchase_rows(_lines(spark, data)).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
