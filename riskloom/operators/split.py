@@ -8,8 +8,9 @@ the lower label).  Only the per-class counts reach the driver.
 Which rows are chosen is decided by a seeded 64-bit hash of ``row_id``: a class
 trains on its ``train_c`` rows with the smallest (hash, row_id).  Ranking a whole
 class with one window would put nearly every row into one task, so the hash
-range is cut into 2**bits buckets; per-(class, bucket) counts (a small table)
-give each bucket's offset, whole buckets are taken or left by comparing offsets
+range is cut into 2**bits buckets (more for larger classes, so a bucket stays
+near a million rows); per-(class, bucket) counts (a bounded table) give each
+bucket's offset, whole buckets are taken or left by comparing offsets
 with the quota, and only the one bucket per class that straddles the quota is
 ranked row by row.
 """
@@ -39,6 +40,16 @@ def class_quotas(counts: Mapping[int, int], test_size: float) -> dict[int, int]:
     return base
 
 
+BUCKET_TARGET_ROWS = 1 << 20
+MIN_BITS, MAX_BITS = 16, 20
+
+
+def bucket_bits(largest_class: int) -> int:
+    """Hash-bucket bits so one bucket holds about ``BUCKET_TARGET_ROWS`` rows."""
+    need = math.ceil(math.log2(max(1, largest_class) / BUCKET_TARGET_ROWS)) if largest_class > BUCKET_TARGET_ROWS else 0
+    return min(MAX_BITS, max(MIN_BITS, need))
+
+
 def hash_key(id_col: str, seed: int):
     return F.xxhash64(F.lit(seed), F.col(id_col))
 
@@ -67,7 +78,7 @@ def select_smallest_by_hash(
         .withColumn("_quota", quota_expr)
         .select(group_col, "_hb", "_before", "_cnt", "_quota")
     )
-    # At most 2**bits buckets per class: a bounded table, broadcast to the rows.
+    # At most 2**bits buckets per class (bits <= 20): a bounded table, broadcast to the rows.
     placed = keyed.join(F.broadcast(buckets), on=[group_col, "_hb"], how="inner")
     whole = placed.where(
         (F.col("_before") + F.col("_cnt") <= F.col("_quota")) | (F.col("_before") >= F.col("_quota"))
@@ -94,5 +105,5 @@ def stratified_split(
     if None in counts:
         raise ValueError("the label has missing values")
     quotas = class_quotas(counts, test_size)
-    flagged = select_smallest_by_hash(df, label_col, quotas, seed, id_col)
+    flagged = select_smallest_by_hash(df, label_col, quotas, seed, id_col, bits=bucket_bits(max(counts.values())))
     return flagged.withColumn(split_col, F.when(F.col("_selected"), "train").otherwise("test")).drop("_selected")

@@ -206,6 +206,31 @@ def test_split_sizes_are_exact(spark):
     assert sorted(out.collect()) == sorted(again.collect())
 
 
+def test_selection_does_not_depend_on_bucket_count(spark):
+    df = spark.createDataFrame([(i, i % 3) for i in range(3000)], "row_id long, class int")
+    quotas = {0: 517, 1: 3, 2: 999}
+    runs = []
+    for bits in (1, 4, 16, 20):
+        flagged = split.select_smallest_by_hash(df, "class", quotas, seed=7, bits=bits)
+        runs.append(sorted(r["row_id"] for r in flagged.where("_selected").collect()))
+    assert all(run == runs[0] for run in runs)
+    ranked = sorted(
+        df.withColumn("_h", split.hash_key("row_id", 7)).collect(),
+        key=lambda r: (r["_h"] % (1 << 64), r["row_id"]),
+    )
+    expected = []
+    for label, quota in quotas.items():
+        expected += [r["row_id"] for r in ranked if r["class"] == label][:quota]
+    assert runs[0] == sorted(expected)
+
+
+def test_bucket_bits_grow_with_the_class():
+    assert split.bucket_bits(10) == 16
+    assert split.bucket_bits(1 << 36) == 16
+    assert split.bucket_bits(1 << 38) == 18
+    assert split.bucket_bits(1 << 50) == 20
+
+
 def test_split_needs_two_rows_per_class(spark):
     df = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "row_id long, class int")
     with pytest.raises(ValueError):

@@ -67,6 +67,27 @@ def test_exact_neighbors_with_many_cells(spark, vectors):
         assert np.allclose([d for _, d in sorted(items)], [d for _, d in want[rid]])
 
 
+def test_exact_neighbors_with_small_chunks_and_ties(spark, monkeypatch):
+    from riskloom.operators import neighbors
+
+    # Integer grid points with repeated rows: many equal distances, so the
+    # ranking must fall back to the lower neighbour id across chunk groups.
+    rng = np.random.default_rng(3)
+    points = rng.integers(0, 4, size=(150, 3)).astype(float).tolist()
+    rows = [(i, p) for i, p in enumerate(points)] + [(150 + i, points[i]) for i in range(10)]
+    df = spark.createDataFrame(rows, "row_id long, features array<double>")
+    monkeypatch.setattr(neighbors, "CHUNK_ROWS", 7)
+    want = _brute_force([{"row_id": r, "features": f} for r, f in rows])
+    got = {}
+    for r in minority_neighbors(df, k=5, max_pivots=9).collect():
+        got.setdefault(r["row_id"], []).append((r["rank"], r["neighbor_row_id"], r["distance"]))
+    assert set(got) == set(want)
+    for rid, items in got.items():
+        items.sort()
+        assert [n for _, n, _ in items] == [n for n, _ in want[rid]]
+        assert np.allclose([d for _, _, d in items], [d for _, d in want[rid]])
+
+
 def test_approximate_neighbors_recall(spark, vectors):
     minority = vectors.where(F.col("class") == 1).select("row_id", "features")
     want = _brute_force(minority.collect())
