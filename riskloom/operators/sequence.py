@@ -25,6 +25,9 @@ rows are instead partitioned by (user, time bucket), with buckets of width
   offset, the count of rows in the intermediate buckets and the last time of the
   previous non-empty bucket.
 
+Rows without a time sort last, by id alone, so they are bucketed by id range
+after every time bucket and the same offsets give their positions.
+
 The largest unit of work is one (user, bucket) pair, and the per-bucket table
 has one row per non-empty bucket, so a heavy user is spread over many tasks.
 Row data is shuffled once (real rows plus one shadow copy of three columns); the
@@ -39,7 +42,11 @@ from pyspark.sql import types as T
 
 from riskloom.functions.time import MICROS_PER_HOUR, epoch_micros
 
-_NO_TIME_BUCKET = 9_223_372_036_854_775_807  # sorts after every real bucket
+# Buckets of rows without a time start here, after every real time bucket.
+_NO_TIME_BASE = 1 << 62
+# Rows without a time are ordered by id alone, so they are cut into id ranges
+# of this many ids (a power of two); the bucket table's offsets join the ranges.
+NO_TIME_ID_BITS = 20
 
 
 def user_sequence(
@@ -65,6 +72,10 @@ def user_sequence(
     m = buckets_per_window
 
     t = epoch_micros(time_col)
+    if isinstance(df.schema[id_col].dataType, T.IntegralType):
+        no_time_bucket = F.lit(_NO_TIME_BASE) + F.shiftright(F.col(id_col).cast("bigint"), NO_TIME_ID_BITS)
+    else:
+        no_time_bucket = F.lit(_NO_TIME_BASE)
     # Equality keys without NULLs, so the bucket table joins back on exactly the
     # partitioning the windows already produced.
     filler = F.lit("") if isinstance(df.schema[user_col].dataType, T.StringType) else F.lit(0)
@@ -74,7 +85,7 @@ def user_sequence(
         .withColumn("_t", t)
         .withColumn(
             "_b",
-            F.when(F.col("_t").isNull(), F.lit(_NO_TIME_BUCKET)).otherwise(
+            F.when(F.col("_t").isNull(), no_time_bucket).otherwise(
                 F.expr(f"(_t - pmod(_t, {width})) div {width}")
             ),
         )

@@ -151,6 +151,21 @@ def test_sequence_ties_and_missing_times(spark, m):
     }
 
 
+def test_sequence_rows_without_time_across_id_ranges(spark, monkeypatch):
+    from riskloom.operators import sequence
+
+    monkeypatch.setattr(sequence, "NO_TIME_ID_BITS", 2)
+    untimed = [3, 17, 4, 30, 5, 16, 2, 31]
+    data = [purchase(100, hours=5), purchase(101, hours=1)] + [purchase(i, hours=None) for i in untimed]
+    data += [purchase(i, user_id=None, hours=None) for i in (40, 9, 41)]
+    got = _sequence(spark, data)
+    assert got[101] == (1, -1.0, 0)
+    assert got[100] == (2, 4.0, 1)
+    for pos, rid in enumerate(sorted(untimed), start=3):
+        assert got[rid] == (pos, -1.0, 0)
+    assert [got[i][0] for i in (9, 40, 41)] == [1, 2, 3]
+
+
 def test_sequence_late_rows_count_by_time(spark):
     # Row 3 arrives last but happened first.
     data = [purchase(1, hours=10), purchase(2, hours=30), purchase(3, hours=9)]
