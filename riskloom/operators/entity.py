@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.session import checkpoint_root
+
 USER_STAT_COLUMNS = [
     "user_avg_amount",
     "user_std_amount",
@@ -79,8 +81,13 @@ def country_risk_table(df: DataFrame, label_col: str = "class") -> DataFrame:
 
 
 def _attach(df: DataFrame, table: DataFrame, key: str, broadcast_if_small: bool) -> DataFrame:
-    if broadcast_if_small and table.count() <= SMALL_TABLE_ROW_LIMIT:
-        table = F.broadcast(table)
+    if broadcast_if_small:
+        # Aggregate once: the size check and the join then read the stored table
+        # instead of each scanning every row again.
+        checkpoint_root(table.sparkSession)
+        table = table.checkpoint()
+        if table.count() <= SMALL_TABLE_ROW_LIMIT:
+            table = F.broadcast(table)
     return df.join(table, on=key, how="left")
 
 
