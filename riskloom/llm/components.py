@@ -1,0 +1,37 @@
+"""Connected components of a graph held in a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.llm.common import stored
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = edges.union(edges.select("b", "a")).toDF("a", "b")
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them; edges lead from larger to smaller nodes."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    return edges.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node of its component, for every node but the roots.
+
+    ``edges`` has two columns of comparable ids.  Loops and repeated edges do no harm.
+    Each round roughly halves the longest path and is stored in the shared folder.
+    """
+    now = stored(edges.toDF("a", "b").where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    before = None
+    while True:
+        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return now.toDF("node", "root")
+        before = state
+        now = stored(_small_star(_large_star(now).distinct()), "edges")
