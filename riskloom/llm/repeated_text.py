@@ -95,7 +95,7 @@ def find_repeats(docs: DataFrame, window: int = 50, crowd: int = 50_000, group_s
     shared = stored(shared.where("first < last").select("key", "n"), "minimisers")
     total = shared.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     many = shared.where(F.col("n") > crowd).orderBy(F.desc("n"), "key").limit(1 << 20).select("key").toArrow()["key"].to_numpy()
-    sent = spark.sparkContext.broadcast((build_filter(shared.select("key")), np.sort(many)))
+    sent = spark.sparkContext.broadcast((build_filter(shared.select(F.col("key").alias("hash"))), np.sort(many)))
 
     def pack(batches):
         table, crowded = sent.value
@@ -108,7 +108,7 @@ def find_repeats(docs: DataFrame, window: int = 50, crowd: int = 50_000, group_s
                     continue
                 starts, ends = _stretches(keys)
                 keys = keys[starts]
-                for i in np.flatnonzero(passes(table, xxhash64(keys))):
+                for i in np.flatnonzero(passes(table, keys)):
                     a, b = int(starts[i]), int(ends[i])
                     rows.append((int(keys[i]), doc_id, text_key, a, b" ".join(own[a : b + window - 1])))
             columns = list(zip(*rows)) or [[]] * 5
@@ -154,20 +154,6 @@ def find_repeats(docs: DataFrame, window: int = 50, crowd: int = 50_000, group_s
     return few.union(single.join(first, "window").where("first < doc_id").select("doc_id", "text_key", "start", F.lit(1).cast("long").alias("n")))
 
 
-def xxhash64(values: np.ndarray) -> np.ndarray:
-    """Spark's ``xxhash64`` of long values."""
-    prime1, prime2, prime3, prime4, prime5 = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
-
-    def turn(x, n):
-        return (x << np.uint64(n)) | (x >> np.uint64(64 - n))
-
-    h = np.uint64(42) + prime5 + np.uint64(8) ^ turn(values.view(np.uint64) * prime2, 31) * prime1
-    h = turn(h, 27) * prime1 + prime4
-    h = (h ^ (h >> np.uint64(33))) * prime2
-    h = (h ^ (h >> np.uint64(29))) * prime3
-    return (h ^ (h >> np.uint64(32))).view(np.int64)
-
-
 def remove_repeats(docs: DataFrame, window: int = 50, crowd: int = 50_000) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the words left, joined by one space.
 

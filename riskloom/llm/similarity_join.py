@@ -167,7 +167,7 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance:
         return ordered.filter(pa.array(kept)) if table.num_rows else table
 
     likely = stored(members.groupBy("group").applyInArrow(candidates, members.schema), "likely")
-    bloom = docs.sparkSession.sparkContext.broadcast(build_filter(likely.select(F.col("text_key").alias("key")).distinct()))
+    bloom = docs.sparkSession.sparkContext.broadcast(build_filter(likely.select(F.xxhash64("text_key").alias("hash")).distinct()))
 
     @F.arrow_udf("boolean")
     def wanted(hashes: pa.Array) -> pa.Array:

@@ -58,13 +58,13 @@ def _bits(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     return block.astype(np.int64), low >> np.uint64(26)
 
 
-def build_filter(keys: DataFrame, max_bytes: int = 32 << 20) -> np.ndarray:
-    """Blocked Bloom filter of column ``key`` as an array of blocks x 8 words.
+def build_filter(hashes: DataFrame, max_bytes: int = 32 << 20) -> np.ndarray:
+    """Blocked Bloom filter of the 64-bit hashes in column ``hash`` as an array of blocks x 8 words.
 
     Tasks combine the words of each block before the shuffle, so the driver gets
     one row per block that is in use, ``max_bytes`` at most.
     """
-    count = keys.count()
+    count = hashes.count()
     blocks = int(min(max(1, -(-count // KEYS_PER_BLOCK)), max_bytes // (8 * WORDS_PER_BLOCK)))
     names = [f"w{i}" for i in range(WORDS_PER_BLOCK)]
 
@@ -77,7 +77,7 @@ def build_filter(keys: DataFrame, max_bytes: int = 32 << 20) -> np.ndarray:
                 np.bitwise_or.at(table[:, i], place, np.uint64(1) << bits[:, i])
             yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(table[:, i].view(np.int64)) for i in range(WORDS_PER_BLOCK))], ["block", *names])
 
-    parts = keys.select(F.xxhash64("key").alias("hash")).mapInArrow(words, "block long, " + ", ".join(f"{n} long" for n in names))
+    parts = hashes.select("hash").mapInArrow(words, "block long, " + ", ".join(f"{n} long" for n in names))
     rows = parts.groupBy("block").agg(*(F.bit_or(n).alias(n) for n in names)).toArrow()
     table = np.zeros((blocks, WORDS_PER_BLOCK), np.int64)
     if rows.num_rows:
@@ -107,7 +107,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, listed: DataFrame, url: str =
     single = listed.select(canonical_url(F.col("url")).alias("page")).where("page <> ''").distinct().select(_url_key(F.col("page")).alias("key"), F.lit("block").alias("verdict"), F.lit(None).cast("string").alias("rule"))
     entries = prefix.unionByName(single)
     lengths = sorted(r[0] for r in rules.select(F.length("path")).where("path is not null").distinct().collect())
-    bloom = spark.sparkContext.broadcast(build_filter(entries, max_filter_bytes))
+    bloom = spark.sparkContext.broadcast(build_filter(entries.select(F.xxhash64("key").alias("hash")), max_filter_bytes))
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def possible(hashes: pa.Array) -> pa.Array:
