@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,9 @@ SCALE = 12.0
 #: Weight of a character that no piece spells; it is the same in every language.
 UNKNOWN = 1e-2
 #: Positions between two rescalings, and cells of one block of the forward pass.
-RESCALE, CELLS = 32, 400_000
+RESCALE, CELLS = 32, 60_000
+#: Words whose scores a task keeps at most.
+MOST_KEPT = 150_000
 
 
 @dataclass
@@ -218,12 +221,15 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         known = sent.value
         names, scores = [], []
         pieces = Pieces.load(tokenizer_file(known.vocabulary, known.folder))
-        for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])], max_bytes=32 << 20):
-            numbers: dict[str, int] = {}
-            codes = [[numbers.setdefault(w, len(numbers)) for w in LETTERS.findall((t or "").lower())] for t in part.column("text").to_pylist()]
-            logs = score_words(list(numbers), pieces, known.table) if numbers and known.languages else None
+        numbers: dict[str, int] = {}
+        logs = np.zeros((0, len(known.languages)))
+        for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])], max_bytes=2 << 20):
+            if len(numbers) > MOST_KEPT:
+                numbers, logs = {}, logs[:0]
+            codes = [np.array([numbers.setdefault(w, len(numbers)) for w in LETTERS.findall((t or "").lower())], np.int32) for t in part.column("text").to_pylist()]
+            logs = np.vstack([logs, score_words(list(islice(numbers, len(logs), None)), pieces, known.table)])
             for own in codes:
-                if not own or logs is None:
+                if not len(own) or not known.languages:
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
@@ -233,4 +239,5 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 scores.append(float(1 / np.exp(total - total[best]).sum()))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
+    predict = predict.asNondeterministic()  # a filter on the result must not make it run twice
     return kept.withColumn("guess", predict("text")).select(*kept.columns, "guess.lang_pred", "guess.score")

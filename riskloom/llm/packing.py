@@ -23,9 +23,8 @@ from riskloom.llm.common import row_keys, slices, stored, tokenizer_file
 
 #: Parts of a text that the tokenizer never joins: a plain word, full stops and commas after one, or all up to the next space.
 _PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^ \n\t\r,.])|[,.]+(?![^ \n\t\r])|[^ \n\t\r]+")
-#: Ids of parts that a Python worker has met, kept between its tasks.
-_IDS: dict[str, bytes] = {}
-_MOST_IDS, _LONGEST_KEPT = 600_000, 40
+#: Parts whose ids a task keeps at most, and their longest length.
+_MOST_KEPT, _LONGEST_KEPT = 250_000, 40
 
 
 def _parts(text: str | None) -> list[str]:
@@ -34,18 +33,22 @@ def _parts(text: str | None) -> list[str]:
     return _PARTS.findall(text if "Σ" in text or "<|" in text else text.lower())
 
 
-def token_ids(texts: list[str | None], tokenizer) -> list[bytes]:
-    """Ids of whole texts as little-endian unsigned 32-bit numbers; each distinct part is tokenised once."""
+def token_ids(texts: list[str | None], tokenizer, kept: dict[str, bytes] | None = None) -> list[bytes]:
+    """Ids of whole texts as little-endian unsigned 32-bit numbers; each distinct part is tokenised once.
+
+    ``kept`` has the ids of parts from earlier texts and gets new ones.
+    """
     split = [_parts(t) for t in texts]
-    if len(_IDS) > _MOST_IDS:
-        _IDS.clear()
-    new = list({p for own in split for p in own if p not in _IDS})
+    kept = {} if kept is None else kept
+    if len(kept) > _MOST_KEPT:
+        kept.clear()
+    new = list({p for own in split for p in own if p not in kept})
     found = {}
-    for i in range(0, len(new), 20_000):
-        some = new[i : i + 20_000]
+    for i in range(0, len(new), 5_000):
+        some = new[i : i + 5_000]
         for part, encoding in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-            (_IDS if len(part) <= _LONGEST_KEPT else found)[part] = np.array(encoding.ids, "<u4").tobytes()
-    return [b"".join([_IDS[p] if p in _IDS else found[p] for p in own]) for own in split]
+            (kept if len(part) <= _LONGEST_KEPT else found)[part] = np.array(encoding.ids, "<u4").tobytes()
+    return [b"".join([kept[p] if p in kept else found[p] for p in own]) for own in split]
 
 
 def token_pieces(docs: DataFrame, capacity: int = 2048, end_id: int = 0, vocabulary: str = "word_bpe_49k.json", folder: str | None = None) -> DataFrame:
@@ -63,10 +66,10 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, end_id: int = 0, vocabul
         from tokenizers import Tokenizer
 
         tokenizer, keys = Tokenizer.from_file(tokenizer_file(vocabulary, folder)), row_keys()
-        end = np.array([end_id], "<u4").tobytes()
-        for batch in slices(batches):
+        end, kept = np.array([end_id], "<u4").tobytes(), {}
+        for batch in slices(batches, max_bytes=2 << 20):
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), token_ids(batch.column("text").to_pylist(), tokenizer)):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), token_ids(batch.column("text").to_pylist(), tokenizer, kept)):
                 ids, key = ids + end, next(keys)
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]

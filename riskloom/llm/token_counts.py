@@ -47,7 +47,7 @@ def count_tokens(docs: DataFrame, limit: int = 4096, vocabulary: str = "piece_bp
     texts = docs.select("doc_id", "text")
 
     def vocabulary_of(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=8 << 20):
             seen = Counter()
             for text in batch.column("text").to_pylist():
                 seen.update(pre_tokens(text))
