@@ -78,9 +78,9 @@ class FittedPreprocessor:
         return out
 
 
-def model_rows(features: DataFrame, label_col: str = "class") -> DataFrame:
-    """Rows usable for training: label and every numeric model column present."""
-    cond = F.col(label_col).isNotNull()
+def model_rows(features: DataFrame, label_col: str | None = "class") -> DataFrame:
+    """Rows with every numeric model column and, unless ``label_col`` is None, the label present."""
+    cond = F.lit(True) if label_col is None else F.col(label_col).isNotNull()
     for c in NUMERIC_MODEL_COLUMNS:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
     return features.where(cond)

@@ -111,6 +111,25 @@ def add_country_risk(df: DataFrame, fit: DataFrame | None = None, label_col: str
     )
 
 
+def statistics_tables(df: DataFrame, label_col: str = "class") -> dict[str, DataFrame]:
+    """The three statistics tables by key column, to be saved and joined to later rows."""
+    return {
+        "user_id": user_stats_table(df, label_col),
+        "device_id": device_stats_table(df, label_col),
+        "country": country_risk_table(df, label_col),
+    }
+
+
+def add_saved_statistics(df: DataFrame, saved: dict[str, DataFrame]) -> DataFrame:
+    """Attach saved statistics; a user, device or country without a history scores 0."""
+    for key, table in saved.items():
+        values = [c for c in table.columns if c != key]
+        df = df.join(table, on=key, how="left").select(
+            *df.columns, *[F.coalesce(F.col(c), F.lit(0).cast(table.schema[c].dataType)).alias(c) for c in values]
+        )
+    return df
+
+
 def user_risk_summary(features: DataFrame) -> DataFrame:
     """One risk profile per user from the engineered features."""
     return (
@@ -153,30 +172,17 @@ def top_shared_devices(df: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def approx_users_per_device(df: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
-    """Rows and an estimate of distinct users per device.
+def approx_users_per_device(df: DataFrame) -> DataFrame:
+    """Rows and distinct users per device, exact for every device.
 
-    A HyperLogLog++ sketch per device (combined map-side, so the shared kiosk
-    device never gathers its users in one place) estimates every device.
-    Devices whose estimate is below ``exact_below`` are then counted exactly
-    from their (device, user) pairs; their rows are a small share of the
-    volume, and small counts must be exact.
+    Rows are first counted per (device, user), combined on the map side, so a
+    shared kiosk device spreads over its users and never gathers in one task;
+    the second step adds up one partial count per task.
     """
     rows = df.where(F.col("device_id").isNotNull())
-    sketch = rows.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.approx_count_distinct("user_id", rsd).alias("_estimate"),
-    )
-    small = sketch.where(F.col("_estimate") < exact_below).select("device_id")
-    exact = (
-        rows.join(small, on="device_id", how="left_semi")
-        .groupBy("device_id")
-        .agg(F.count_distinct("user_id").alias("_exact"))
-    )
-    return sketch.join(exact, on="device_id", how="left").select(
-        "device_id",
-        "transaction_count",
-        F.coalesce("_exact", "_estimate").cast("bigint").alias("users_estimate"),
+    pairs = rows.groupBy("device_id", "user_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return pairs.groupBy("device_id").agg(
+        F.sum("_rows").alias("transaction_count"), F.count("user_id").alias("users_estimate")
     )
 
 

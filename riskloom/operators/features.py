@@ -76,12 +76,12 @@ def time_category_column(time_col: str = "purchase_time") -> F.Column:
     return time_category(F.hour(time_col)).alias("time_category")
 
 
-def features_base(located: DataFrame, extended: bool = False, fit: DataFrame | None = None) -> DataFrame:
+def features_base(located: DataFrame, extended: bool = False, fit: DataFrame | None = None, saved: dict[str, DataFrame] | None = None) -> DataFrame:
     """Fifteen behavioural features (eighteen with ``extended``).
 
     ``fit`` optionally names the rows the user, device and country statistics
     are computed on (for example training rows only); by default they are the
-    input rows themselves.
+    input rows themselves.  ``saved`` has such statistics from an earlier run instead.
     """
     extra = [value_per_hour_column(), is_common_browser_column(), time_category_column()] if extended else []
     # The located rows feed six branches (two window inputs and three entity
@@ -106,12 +106,15 @@ def features_base(located: DataFrame, extended: bool = False, fit: DataFrame | N
     # Statistics come from the located rows themselves (or the given fit rows),
     # not from the windowed rows, so their aggregates share the input's scan.
     fit_rows = located if fit is None else fit
-    rows = entity.add_user_stats(rows, fit_rows)
-    rows = entity.add_device_stats(rows, fit_rows)
-    rows = entity.add_country_risk(rows, fit_rows)
+    if saved is not None:
+        rows = entity.add_saved_statistics(rows, saved)
+    else:
+        rows = entity.add_user_stats(rows, fit_rows)
+        rows = entity.add_device_stats(rows, fit_rows)
+        rows = entity.add_country_risk(rows, fit_rows)
     rows = rows.withColumn("age_group", age_group("age"))
     return rows.select(*(EXTENDED_FEATURE_COLUMNS if extended else BASE_FEATURE_COLUMNS))
 
 
-def features_extended(located: DataFrame, fit: DataFrame | None = None) -> DataFrame:
-    return features_base(located, extended=True, fit=fit)
+def features_extended(located: DataFrame, fit: DataFrame | None = None, saved: dict[str, DataFrame] | None = None) -> DataFrame:
+    return features_base(located, extended=True, fit=fit, saved=saved)

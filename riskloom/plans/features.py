@@ -242,7 +242,7 @@ def top_shared_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_users_per_device(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct users per device from sketches, exact for small devices."""
+    """Rows and distinct users of every device."""
     return entity.approx_users_per_device(clean_transactions(spark, folder))
 
 

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import encoding, split
+from riskloom.operators import encoding, entity, split
 from riskloom.operators.neighbors import minority_neighbors as neighbor_search
 from riskloom.operators.smote import smote
-from riskloom.plans.features import features_extended
+from riskloom.plans.features import features_extended, located_lenient
 from riskloom.session import checkpoint_root, work_dir
 from riskloom.sources import csv_lines, tables
 
@@ -76,8 +76,8 @@ def minority_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_minority_neighbors(spark: SparkSession, folder: str) -> DataFrame:
-    """Five near fraud neighbours from the three nearest pivot cells only."""
-    return neighbor_search(_train_minority(assembled(spark, folder)), k=5, seed=SEED, approximate=True, probes=3)
+    """Five near fraud neighbours from the nearest pivot cells only."""
+    return neighbor_search(_train_minority(assembled(spark, folder)), k=5, seed=SEED, approximate=True)
 
 
 def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,9 +112,13 @@ def stage_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def persist_state(spark: SparkSession, folder: str, out: str) -> encoding.FittedPreprocessor:
-    """Fit on the training rows and write the state, split assignment and seed under ``out``."""
+    """Fit on the training rows and write the state, split assignment, seed and
+    the user, device and country statistics behind the features under ``out``."""
     rows, state = fitted(spark, folder)
     encoding.save_state(spark, state, out)
+    history = located_lenient(spark, folder).select("user_id", "device_id", "country", "purchase_value", "class").checkpoint()
+    for key, table in entity.statistics_tables(history).items():
+        table.write.mode("overwrite").parquet(f"{out}/statistics/{key}")
     rows.select("row_id", "class", "split").write.mode("overwrite").parquet(f"{out}/split")
     return state
 
@@ -125,12 +129,17 @@ def preprocessor_persist(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(encoding.STATE_SCHEMA).parquet(f"{out}/state")
 
 
-def apply_state(spark: SparkSession, state: encoding.FittedPreprocessor, purchases: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Feature vectors of new purchases with a saved preprocessing state."""
+def apply_state(spark: SparkSession, out: str, purchases: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Feature vectors of new purchases with the state and statistics saved under ``out``.
+
+    New purchases need no label.  One without a needed value gets no vector.
+    """
     from riskloom.operators import cleaning, features, geo
 
+    state = encoding.load_state(spark, out)
+    saved = {key: spark.read.parquet(f"{out}/statistics/{key}") for key in ("user_id", "device_id", "country")}
     located = geo.ip_country_join(cleaning.clean_transactions_lenient(purchases), ranges)
-    rows = encoding.model_rows(features.features_extended(located))
+    rows = encoding.model_rows(features.features_extended(located, saved=saved), label_col=None)
     return rows.select("row_id", "class", encoding.feature_vector(state).alias("features"))
 
 
@@ -138,10 +147,9 @@ def preprocessor_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Save the fitted state, reload it, and vectorise newly delivered purchases."""
     out = work_dir(spark, "preprocessor")
     persist_state(spark, folder, out)
-    state = encoding.load_state(spark, out)
     # The parsed delivery is the ingest boundary: materialise it once.
     new = csv_lines.purchases_from_lines(tables.export_lines(spark, folder)).checkpoint()
-    return apply_state(spark, state, new, tables.ip_country_ranges(spark, folder))
+    return apply_state(spark, out, new, tables.ip_country_ranges(spark, folder))
 
 
 def training_set_build(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,6 +127,31 @@ def test_smote_adds_the_target_count_between_parents(spark):
     )
 
 
+def test_smote_adds_fewer_rows_than_the_minority_has(spark):
+    data = [(i, int(i >= 1000), [float(i % 37), float(i % 11)]) for i in range(1200)]
+    out = smote(spark.createDataFrame(data, "row_id long, class int, features array<double>"), ratio=0.3)
+    assert out.where("synthetic").count() == 100
+    assert out.select("row_id").distinct().count() == 1300
+
+
+def test_new_purchases_need_no_label(spark, small_dir, tmp_path):
+    from riskloom.sources import tables
+
+    out = str(tmp_path / "state")
+    state = training.persist_state(spark, small_dir, out)
+    names = [p["name"] for p in state.positions()]
+    history, ranges = tables.purchases(spark, small_dir), tables.ip_country_ranges(spark, small_dir)
+    complete = history.where("purchase_value > 0 and age > 0 and purchase_time is not null and signup_time is not null and device_id is not null and user_id is not null and not isnan(purchase_value)")
+    new = complete.dropDuplicates(["user_id"]).limit(50).withColumn("class", F.lit(None).cast("int")).checkpoint()
+    got = {r["row_id"]: r["features"] for r in training.apply_state(spark, out, new, ranges).collect()}
+    assert set(got) == {r["row_id"] for r in new.collect()}
+    rates = {r["user_id"]: r["user_fraud_rate"] for r in spark.read.parquet(f"{out}/statistics/user_id").collect()}
+    at = names.index("user_fraud_rate")
+    for r in new.collect():
+        want = (rates[r["user_id"]] - state.means["user_fraud_rate"]) / state.scales["user_fraud_rate"]
+        assert abs(got[r["row_id"]][at] - want) < 1e-9
+
+
 def test_smote_rejects_a_met_ratio(spark):
     data = [(i, 0, [0.0]) for i in range(10)] + [(100 + i, 1, [float(i)]) for i in range(10)]
     train = spark.createDataFrame(data, "row_id long, class int, features array<double>")
