@@ -227,7 +227,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             if len(numbers) > MOST_KEPT:
                 numbers, logs = {}, logs[:0]
             codes = [np.array([numbers.setdefault(w, len(numbers)) for w in LETTERS.findall((t or "").lower())], np.int32) for t in part.column("text").to_pylist()]
-            logs = np.vstack([logs, score_words(list(islice(numbers, len(logs), None)), pieces, known.table)])
+            if known.languages:
+                logs = np.vstack([logs, score_words(list(islice(numbers, len(logs), None)), pieces, known.table)])
             for own in codes:
                 if not len(own) or not known.languages:
                     names.append(UNDETERMINED)
