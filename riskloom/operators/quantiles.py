@@ -10,13 +10,15 @@ puts a whole group in one task.  Instead:
    brackets the target ranks;
 2. one aggregate counts, per group and target, the values below the bracket;
 3. only the values inside a bracket (a few per ten thousand at the default
-   accuracy) are ranked with a window, offset by the count from step 2.
+   accuracy) are ranked: equal values are counted first, and running totals of
+   the counts, offset by step 2, give their ranks.  However many rows tie, the
+   ranking sees each distinct value once.
 
 The per-group statistics are a handful of numbers (groups are few: label
-values), so they come to the driver and go back into the plan as literals; no
-join is needed.  A bracket that misses its target (the sketch's guarantee
-makes this rare) is detected and that target is redone with the whole group
-as its bracket, so the result is always exact.
+values), so they come to the driver and the result is built from them.  A
+bracket can miss its target only in a group with fewer rows than the sketch's
+accuracy; that target is redone with the whole group as its bracket, so the
+result is always exact.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_ACCURACY = 200_000
 
@@ -33,7 +36,7 @@ DEFAULT_ACCURACY = 200_000
 def _match(groups: list[str], key: tuple) -> Column:
     cond = F.lit(True)
     for g, v in zip(groups, key):
-        cond = cond & (F.col(g) == F.lit(v))
+        cond = cond & F.col(g).eqNullSafe(F.lit(v))
     return cond
 
 
@@ -56,7 +59,8 @@ def exact_quantiles(
     """One row per group: group columns, ``n``, one column per probability and
     any ``extra_aggs`` (aggregates over the same values).
 
-    ``df`` must hold only the values to rank (no NULL or NaN values).
+    ``df`` must hold only the values to rank (no NULL or NaN values).  Without
+    groups, an empty ``df`` gives one row with ``n`` 0 and NULL quantiles.
     """
     groups = list(group_cols)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
@@ -66,16 +70,19 @@ def exact_quantiles(
     values = df.select(*groups, F.col(value_col).cast("double").alias("_v"))
     grouped = values.groupBy(*groups) if groups else values.groupBy()
     extra_names = [f"_x{i}" for i in range(len(extra_aggs))]
-    sketch = grouped.agg(
+    sketched = grouped.agg(
         F.count(F.lit(1)).alias("n"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
         F.percentile_approx("_v", lows + highs, accuracy).alias("_probe"),
         *[a.alias(n) for a, n in zip(extra_aggs, extra_names)],
-    ).collect()
+    )
+    sketch = sketched.collect()
 
     targets = []
     for s in sketch:
+        if not s["n"]:
+            continue
         key = tuple(s[g] for g in groups)
         for i, p in enumerate(probs):
             lo = s["_min"] if lows[i] <= 0.0 else s["_probe"][i]
@@ -90,14 +97,15 @@ def exact_quantiles(
             t["lo"], t["hi"] = t["vmin"], t["vmax"]
         found.update(_select_ranks(values, groups, missed))
 
-    # The answer is assembled from the sketch rows: one per group.
-    result = grouped.agg(F.count(F.lit(1)).alias("n"), *[a.alias(n) for a, n in zip(extra_aggs, extra_names)])
-    cols = [*groups, "n"]
-    for i, name in enumerate(names):
-        pairs = [(_match(groups, t["key"]), found[(t["key"], t["qi"])]) for t in targets if t["qi"] == i]
-        cols.append(_case(pairs).cast("double").alias(name))
-    cols += [F.col(n).alias(n) for n in extra_names]
-    return result.select(*cols)
+    kinds = sketched.schema
+    schema = T.StructType(
+        [kinds[g] for g in groups] + [kinds["n"]] + [T.StructField(name, T.DoubleType()) for name in names] + [kinds[x] for x in extra_names]
+    )
+    rows = []
+    for s in sketch:
+        key = tuple(s[g] for g in groups)
+        rows.append((*key, s["n"], *[found.get((key, i)) for i in range(len(names))], *[s[x] for x in extra_names]))
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def _select_ranks(values: DataFrame, groups: list[str], targets: list[dict]) -> dict:
@@ -115,20 +123,20 @@ def _select_ranks(values: DataFrame, groups: list[str], targets: list[dict]) ->
     ).collect()[0]
     offsets = {j: (below[f"b{j}"] or 0) for j in ids}
     inside = values.select("_v", F.explode(F.array(*in_bracket)).alias("_t")).where(F.col("_t").isNotNull())
-    order = Window.partitionBy("_t").orderBy("_v")
+    counted = inside.groupBy("_t", "_v").agg(F.count(F.lit(1)).alias("_n"))
     offset = _case([(F.col("_t") == j, offsets[j]) for j in ids], 0)
-    ranked = inside.withColumn("_rank", F.row_number().over(order) - 1 + offset)
-    k0 = _case([(F.col("_t") == j, t["k0"]) for j, t in zip(ids, targets)])
-    k1 = _case([(F.col("_t") == j, t["k1"]) for j, t in zip(ids, targets)])
-    picked = ranked.groupBy("_t").agg(
-        F.max(F.when(F.col("_rank") == k0, F.col("_v"))).alias("v0"),
-        F.max(F.when(F.col("_rank") == k1, F.col("_v"))).alias("v1"),
-    ).collect()
+    ranked = counted.withColumn("_end", F.sum("_n").over(Window.partitionBy("_t").orderBy("_v")) + offset)
+    picks = []
+    for name in ("k0", "k1"):
+        rank = _case([(F.col("_t") == j, t[name]) for j, t in zip(ids, targets)])
+        holds = (rank >= F.col("_end") - F.col("_n")) & (rank < F.col("_end"))
+        picks.append(F.max(F.when(holds, F.col("_v"))).alias(name))
+    picked = ranked.groupBy("_t").agg(*picks).collect()
     out: dict = {(t["key"], t["qi"]): None for t in targets}
     for r in picked:
         t = targets[r["_t"]]
-        if r["v0"] is not None and r["v1"] is not None:
-            out[(t["key"], t["qi"])] = r["v0"] + (t["pos"] - t["k0"]) * (r["v1"] - r["v0"])
+        if r["k0"] is not None and r["k1"] is not None:
+            out[(t["key"], t["qi"])] = r["k0"] + (t["pos"] - t["k0"]) * (r["k1"] - r["k0"])
     return out
 
 
