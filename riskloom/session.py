@@ -24,12 +24,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "riskloom") -> SparkSession:
-    """A session with the settings the jobs are designed for."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "riskloom") -> SparkSession:
+    """A session with the settings the jobs are designed for.
+
+    The number of shuffle partitions is the cluster's own unless one is given.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 

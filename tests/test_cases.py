@@ -292,3 +292,12 @@ def test_histogram_of_constant_series(spark):
     df = spark.createDataFrame([(3.0,), (3.0,)], "v double")
     out = profile.histogram(df, [("v", 2)]).orderBy("bin").collect()
     assert [(r["lower"], r["upper"], r["count"]) for r in out] == [(2.5, 3.0, 0), (3.0, 3.5, 2)]
+
+
+def test_category_indices_and_feature_names(spark):
+    train = spark.createDataFrame([(1, "a"), (3, "b"), (3, None)], "x int, c string")
+    state = encoding.fit(train, numeric=["x"], categorical=["c"])
+    assert [tuple(r) for r in encoding.feature_names(spark, state).orderBy("position").collect()] == [(0, "x"), (1, "c_a"), (2, "c_b"), (3, "c_nan")]
+    rows = spark.createDataFrame([(1, "b"), (2, "z"), (3, None)], "row_id int, c string")
+    got = {r["row_id"]: (r["column_name"], r["category_index"], r["vocabulary_size"]) for r in encoding.encode_long(rows, state, keep=("row_id",)).collect()}
+    assert got == {1: ("c", 2, 3), 2: ("c", None, 3), 3: ("c", 3, 3)}

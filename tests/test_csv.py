@@ -99,3 +99,16 @@ def test_bad_number_fails_without_ansi(spark):
             csv_lines.purchase_rows(_lines(spark, data)).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_card_lines_parse_quoted_fields(spark):
+    # Made-up delivery: quoted names and label, a CR, a token for a missing amount.
+    names = ["Time", *[f"V{i}" for i in range(1, 29)], "Amount", "Class"]
+    values = ",".join(str(i / 4) for i in range(1, 29))
+    data = [
+        (1, "creditcard_a.csv", 1, ",".join(f'"{n}"' for n in names)),
+        (2, "creditcard_a.csv", 2, f'10,{values},2.5,"1"\r'),
+        (3, "creditcard_a.csv", 3, f'11.5,{values},NA,"0"'),
+    ]
+    out = sorted(csv_lines.card_rows(_lines(spark, data)).collect(), key=lambda r: r["Time"])
+    assert [(r["Time"], r["V1"], r["V28"], r["Amount"], r["Class"]) for r in out] == [(10.0, 0.25, 7.0, 2.5, 1), (11.5, 0.25, 7.0, None, 0)]
