@@ -65,11 +65,10 @@ def summary(engineered: DataFrame, credit: DataFrame) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary without the features: engineered purchases are the cleaned ones, row for row."""
     clean = cleaning.clean_transactions(tables.purchases(spark, folder))
-    located = geo.ip_country_join(clean, tables.ip_country_ranges(spark, folder))
-    engineered = features.features_base(located)
     credit = cleaning.clean_credit(tables.card_payments(spark, folder))
-    return summary(engineered, credit)
+    return summary(clean, credit)
 
 
 def run_batch(spark: SparkSession, folder: str, out: str) -> DataFrame:

@@ -274,4 +274,5 @@ def fraud_rate_by_signup_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud rate by how soon after signup the purchase happened."""
     from riskloom.operators import rates
 
-    return rates.fraud_rate_by_signup_gap(features_base(spark, folder))
+    cleaned = clean_transactions(spark, folder)
+    return rates.fraud_rate_by_signup_gap(cleaned.select("class", features.time_since_signup_column()))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import profile, rates
-from riskloom.plans.features import FEATURES_BASE_SQL, features_base
+from riskloom.plans.cleaning import clean_transactions
+from riskloom.plans.features import FEATURES_BASE_SQL
 from riskloom.plans.location import FRAUD_BY_COUNTRY_SQL, located_purchases
 from riskloom.sources import tables
 
@@ -298,7 +299,8 @@ def top_by_fraud_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampling_recommendation(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.sampling_recommendation(features_base(spark, folder))
+    """Recommended ratio for the engineered purchases; these are the cleaned ones, row for row."""
+    return profile.sampling_recommendation(clean_transactions(spark, folder))
 
 
 def _long(df: DataFrame, section: str, group_col: str | None, value_cols: list[str]) -> DataFrame:
