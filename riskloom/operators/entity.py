@@ -6,7 +6,7 @@ joined back on the key.  The country table is bounded by the range table and is
 broadcast after a size check; user and device tables grow with the data and use
 a shuffle join, where adaptive execution splits skewed keys.
 
-As in the reference features, statistics cover the whole table, including the
+Statistics cover the whole table, including the
 row itself and later rows, and the label means therefore include the row's own
 label.  A NULL key gets NULL statistics (a NULL country scores 0).
 """

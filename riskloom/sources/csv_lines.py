@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.schemas import CARD_NUMERIC_COLUMNS, IP_RANGE_DATA_COLUMNS, PURCHASE_DATA_COLUMNS
+from riskloom.schemas import CARD_NUMERIC_COLUMNS, IP_RANGE_DATA_COLUMNS, PURCHASE_DATA_COLUMNS, PURCHASE_FIELDS
 
 # Field texts read as missing: empty, NA, N/A, NaN, nan, null.
 MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null"]
@@ -53,10 +53,13 @@ def split_lines(lines: DataFrame, file_pattern: str) -> DataFrame:
     return own.where(F.col("line_no") > 1).join(F.broadcast(headers), on="file_name", how="inner")
 
 
-def field(name: str) -> Column:
-    """The field under header ``name`` (missing tokens as NULL)."""
-    pos = F.array_position(F.col("_header"), name)
-    raw = F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
+def field(name: str, short_lines: bool = False) -> Column:
+    """The field under header ``name`` (missing tokens as NULL).
+
+    A line too short to have it fails the job, or gives NULL with ``short_lines``.
+    """
+    pos = F.array_position(F.col("_header"), name).cast("int")
+    raw = F.when(pos > 0, (F.try_element_at if short_lines else F.element_at)(F.col("_fields"), pos))
     return _missing_to_null(raw)
 
 
@@ -97,6 +100,26 @@ def purchase_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def checked_purchase_rows(lines: DataFrame) -> DataFrame:
+    """Purchase rows of all lines, with the reason in ``problem`` where a line cannot be read.
+
+    Such a line has another number of fields than its header, or a field that
+    does not convert; fields that do not convert are NULL.
+    """
+    data = split_lines(lines, PURCHASE_FILES)
+    typed, wrong = [], []
+    for column in PURCHASE_FIELDS:
+        text, kind = field(column.name, short_lines=True), column.dataType.simpleString()
+        if kind == "timestamp_ntz":
+            value = F.when(text.rlike(TIME_PATTERN), text.try_cast(kind))
+        else:
+            value = text.try_cast("double").try_cast(kind) if column.name == "age" else text.try_cast(kind)
+        typed.append(value.alias(column.name))
+        wrong.append(F.when(text.isNotNull() & value.isNull(), F.lit(f"invalid {column.name}")))
+    counted = F.when(F.size("_fields") != F.size("_header"), F.format_string("%d fields instead of %d", F.size("_fields"), F.size("_header")))
+    return data.select("line_id", "file_name", "line_no", "line", *typed, F.coalesce(counted, *wrong).alias("problem"))
+
+
 def purchase_timestamps(lines: DataFrame) -> DataFrame:
     """Signup and purchase times of purchase lines: fields 2 and 3 by position."""
     data = split_lines(lines, PURCHASE_FILES)
