@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: stored intermediates and text batches."""
+"""Helpers shared by the text operators: tokenizer files and text batches."""
 
 from __future__ import annotations
 
@@ -8,20 +8,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
-
-from riskloom.session import work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in the session's shared folder and read back.
-
-    The table cuts the lineage and survives lost executors; later steps read
-    only the columns they need.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import slices, stored, tokenizer_file
+from riskloom.llm.common import slices, tokenizer_file
+from riskloom.session import stored
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"

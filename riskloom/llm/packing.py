@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import row_keys, slices, stored, tokenizer_file
+from riskloom.llm.common import row_keys, slices, tokenizer_file
+from riskloom.session import stored
 
 #: Parts of a text that the tokenizer never joins: a plain word, full stops and commas after one, or all up to the next space.
 _PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^ \n\t\r,.])|[,.]+(?![^ \n\t\r])|[^ \n\t\r]+")

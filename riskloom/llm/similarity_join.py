@@ -19,9 +19,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import row_keys, slices, stored
-from riskloom.llm.components import components
+from riskloom.llm.common import row_keys, slices
+from riskloom.operators.graph import components
 from riskloom.llm.url_filter import build_filter, passes
+from riskloom.session import stored
 
 WIDTH, THRESHOLD = 5, 0.8
 BANDS, ROWS = 25, 5

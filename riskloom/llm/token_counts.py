@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import row_keys, slices, stored, tokenizer_file
+from riskloom.llm.common import row_keys, slices, tokenizer_file
+from riskloom.session import stored
 
 PRE_TOKEN = re.compile(r"\n| *[^ \n]+| +")
 #: The vocabulary's own sign for a space; in a text it counts as one.
