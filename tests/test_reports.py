@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import assert_same
+from oracle import assert_same, duck
 from riskloom.operators.profile import present
 from riskloom.plans import batch, cleaning, features, location, profiles
 from riskloom.sources import tables
@@ -51,3 +51,42 @@ def test_batch_writes_every_table_and_replaces_it(spark, small_dir, tmp_path):
         ("run_summary", batch.RUN_SUMMARY_SQL),
     ):
         assert_same(spark.read.parquet(f"{out}/{name}"), sql, small_dir, rel=1e-9, abs_=1e-6)
+
+
+PURCHASE_SECTIONS = {
+    "class_balance": (profiles.CLASS_IMBALANCE_SQL, []),
+    "purchase_value": (profiles.PURCHASE_VALUE_SUMMARY_SQL, []),
+    "age": (profiles.AGE_SUMMARY_SQL, []),
+    "by_class": (profiles.SUMMARY_BY_CLASS_SQL, ["class"]),
+    "purchase_value_box": (profiles.BOX_STATS_SQL, ["scope", "class"]),
+    "rate_by_category": (profiles.FRAUD_RATE_BY_CATEGORY_SQL, ["category_column", "category_value"]),
+    "rate_by_hour": (profiles.FRAUD_RATE_BY_HOUR_SQL, ["hour"]),
+    "correlation": (profiles.CORRELATION_MATRIX_SQL, ["column_a", "column_b"]),
+    "histogram": (profiles.HISTOGRAM_SQL, ["column_name", "bin"]),
+    "age_histogram_by_class": (profiles.HISTOGRAM_BY_CLASS_SQL, ["class", "bin"]),
+}
+CARD_SECTIONS = {
+    "class_balance": (profiles.CARD_CLASS_IMBALANCE_SQL, []),
+    "amount_by_class": (profiles.CARD_AMOUNT_BY_CLASS_SQL, ["Class"]),
+    "amount_box": (profiles.CARD_AMOUNT_BOX_STATS_SQL, ["Class"]),
+    "time_span": (profiles.CREDIT_TIME_SPAN_SQL, []),
+    "histogram_by_class": (profiles.CARD_HISTOGRAM_BY_CLASS_SQL, ["column_name", "Class", "bin"]),
+}
+
+
+@pytest.mark.parametrize("job,sections", [(profiles.purchase_profile_report, PURCHASE_SECTIONS), (profiles.card_profile_report, CARD_SECTIONS)])
+def test_profile_reports_hold_every_section(spark, small_dir, job, sections):
+    found = {}
+    for r in job(spark, small_dir).collect():
+        found.setdefault(r["section"], {}).setdefault(r["group"], {})[r["metric"]] = r["value"]
+    assert set(found) == set(sections)
+    con = duck(small_dir)
+    for section, (sql, keys) in sections.items():
+        result = con.sql(sql)
+        rows = [dict(zip(result.columns, row)) for row in result.fetchall()]
+        want = {":".join(str(r[k]) for k in keys if r[k] is not None) if keys else None: r for r in rows}
+        assert set(found[section]) == set(want)
+        for group, metrics in found[section].items():
+            for metric, value in metrics.items():
+                expected = want[group][metric]
+                assert value == (expected if expected is None else pytest.approx(float(expected), rel=1e-9, abs=1e-6)), (section, group, metric)
