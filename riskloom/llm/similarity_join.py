@@ -184,12 +184,17 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance:
     found = texts.where(F.col("text").isNotNull() & wanted(F.xxhash64("text_key"))).select("text_key", "text").join(asked, "text_key", "left_semi").dropDuplicates(["text_key"]).mapInArrow(gram_sets, "text_key string, grams binary")
 
     def verify(table: pa.Table) -> pa.Table:
-        """Links of each member in its bucket, and a smaller node that it is linked with, if any."""
+        """Links of each member in its bucket, and the smallest node that links there connect it with."""
         out = []
         for ordered, left, right, pairs in buckets(table):
             grams, copies, node = ordered["grams"], ordered["copies"].to_numpy(), ordered["node"].to_numpy()
-            links = {}
-            own = {}
+            links, joined, own = {}, {}, {}
+
+            def smallest(x: int) -> int:
+                while joined[x] != x:
+                    joined[x] = x = joined[joined[x]]
+                return x
+
             for i, j in pairs:
                 for row in np.unique(i):
                     mine = own.setdefault(row, np.frombuffer(grams[int(row)].as_py(), np.uint64))
@@ -201,9 +206,11 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance:
                     both = np.add.reduceat(hit.astype(np.int64), np.cumsum(sizes) - sizes)
                     for o in others[both >= threshold * (len(mine) + sizes - both) - 1e-9]:
                         for x, y in ((row, o), (o, row)):
-                            n, least = links.get(x, (0, node[x]))
-                            links[x] = n + copies[y], min(least, node[y])
-            out += [(int(node[x]), int(n), int(least)) for x, (n, least) in links.items()]
+                            links[x] = links.get(x, 0) + copies[y]
+                            joined.setdefault(x, x)
+                        x, y = smallest(row), smallest(o)
+                        joined[x] = joined[y] = x if node[x] < node[y] else y
+            out += [(int(node[x]), int(n), int(node[smallest(x)])) for x, n in links.items()]
         return pa.table([pa.array([r[i] for r in out], pa.int64()) for i in range(3)], ["node", "n", "least"])
 
     ready = likely.join(found, "text_key")

@@ -153,6 +153,13 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert rows(similarity_join.similar_documents(docs)) == sorted([(i, 0, 19) for i in range(20)], key=str)
 
 
+def test_copies_linked_only_through_their_original_are_one_class(spark):
+    base = LONG.split()
+    copies = [" ".join("edited" + w if i % 60 == 5 * c + 2 else w for i, w in enumerate(base)) for c in range(12)]
+    docs = spark.createDataFrame(list(enumerate([*copies, LONG])), "doc_id long, text string").coalesce(1)
+    assert rows(similarity_join.similar_documents(docs)) == sorted([(i, 0, 1) for i in range(12)] + [(12, 0, 12)], key=str)
+
+
 @pytest.mark.parametrize("crowd", [50_000, 1])
 def test_repeated_passages_equal_brute_force(spark, odd, none, crowd):
     first, split = {}, [(i, (t or "").encode().split()) for i, t, *_ in ODD]
