@@ -96,7 +96,7 @@ def _weights(found: np.ndarray, table: np.ndarray, language: np.ndarray | None)
 
 
 def _forward(found: np.ndarray, table: np.ndarray, language: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Summed weights of all spellings of each start of the words, and the logarithm taken out at each position."""
+    """Summed weights of all spellings of each start of the words, and the logarithm taken out of each."""
     longest, rows, width = found.shape
     total = np.zeros((width + 1, rows, table.shape[1] if language is None else 1))
     taken = np.zeros((width + 1, rows))
@@ -108,10 +108,10 @@ def _forward(found: np.ndarray, table: np.ndarray, language: np.ndarray | None =
         total[end] += np.where(alone[:, None], total[end - 1] * UNKNOWN, 0)
         taken[end] = taken[end - 1]
         if end % RESCALE == 0:
-            last = total[max(0, end - longest) : end + 1]
-            most = np.maximum(last.max(axis=(0, 2)), 1e-300)
-            last /= most[None, :, None]
-            taken[end] += np.log(most)
+            near = slice(max(0, end - longest), end + 1)
+            most = np.maximum(total[near].max(axis=(0, 2)), 1e-300)
+            total[near] /= most[None, :, None]
+            taken[near] += np.log(most)
     return total, taken
 
 
@@ -129,23 +129,29 @@ def expected_counts(words: list[str], times: np.ndarray, language: np.ndarray, p
     """Expected uses of every piece in every language over all spellings of the words, pieces x languages."""
     out = np.zeros(table.shape)
     for at, codes, lengths in blocks(words):
-        if codes.shape[1] > RESCALE - 1:  # words this long teach nothing about a language
-            continue
         found, own = pieces.find(codes, lengths), language[at]
-        total, _ = _forward(found, table, own)
+        total, taken = _forward(found, table, own)
         total, (longest, rows, width) = total[:, :, 0], found.shape
         row = np.arange(rows)
-        after = np.zeros((width + 1, rows))
+        after, left = np.zeros((width + 1, rows)), np.zeros((width + 1, rows))
         after[lengths, row] = 1
         for start in range(width - 1, -1, -1):
             for n in range(min(longest, width - start)):
                 after[start] += after[start + n + 1] * table[found[n, :, start], own]
             after[start] += np.where(found[0, :, start] == len(table) - 1, after[start + 1] * UNKNOWN, 0)
+            left[start] = left[start + 1]
+            if (width - start) % RESCALE == 0:
+                near = slice(start, start + longest + 1)
+                most = after[near].max(axis=0)
+                most[most == 0] = 1  # the word ends before this place
+                after[near] /= most
+                left[near] += np.log(most)
         scale = times[at] / np.maximum(total[lengths, row], 1e-300)
         for start in range(width):
             for n in range(min(longest, width - start)):
                 piece = found[n, :, start]
-                np.add.at(out, (piece, own), total[start] * table[piece, own] * after[start + n + 1] * scale)
+                rest = after[start + n + 1] * np.exp(taken[start] + left[start + n + 1] - taken[lengths, row])
+                np.add.at(out, (piece, own), total[start] * table[piece, own] * rest * scale)
     out[-1] = 0
     return out
 

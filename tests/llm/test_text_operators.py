@@ -204,6 +204,29 @@ def test_a_word_is_scored_over_all_its_spellings():
     assert score[1] == pytest.approx(ab * (0.3 + 0.2 * 0.25))
 
 
+def test_long_words_are_learned_from_beside_short_ones():
+    import numpy as np
+
+    texts = ["▁", "a", "b", "ab", "▁ab", "bab"]
+    hashes = np.array([language.Pieces._hash(t) for t in texts], np.uint64)
+    order = np.argsort(hashes)
+    pieces = language.Pieces(hashes[order], np.array([len(t) for t in texts])[order])
+    table = language._table(np.arange(14.0).reshape(7, 2) + 1, pieces.lengths)
+    words, times, own = ["ab", "ab" * 20, "b", "abba" * 100], np.array([3, 2, 1, 1]), np.array([0, 1, 1, 0])
+    got = language.expected_counts(words, times, own, pieces, table)
+    alone = [language.expected_counts([w], times[i : i + 1], own[i : i + 1], pieces, table) for i, w in enumerate(words)]
+    assert np.allclose(got, sum(alone))
+    for counts, word, n in zip(alone, words, times):  # the pieces of every spelling have all letters of the word
+        assert (counts[:-1].sum(axis=1) * pieces.lengths).sum() == pytest.approx(n * (len(word) + 1))
+
+
+def test_one_long_word_does_not_keep_a_language_from_being_learned(spark):
+    labelled = spark.createDataFrame([("the word and other words " + "w" * 40, "aa"), ("une autre phrase avec des mots", "bb")], "text string, lang string").coalesce(1)
+    asked = spark.createDataFrame([(1, "other words"), (2, "des mots")], "doc_id long, text string")
+    found = language.identify(asked, language.fit(labelled)).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["aa", "bb"] and all(r.score > 0.6 for r in found)
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a>Home</a></nav><div class="cookie notice">OK?</div>
 <article><h1>A &amp; B</h1><p>One<b>two</b>
   three<br>four<p>Open<div class=ad>Buy</div><section class="comments"><p>Me too</section></article><footer>&copy;</footer><script>"</p>"</script>"""
