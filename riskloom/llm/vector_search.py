@@ -2,15 +2,17 @@
 
 Centroids are fitted on a bounded sample by splitting clusters until all are
 small, so the lists stay balanced.  Every vector goes to its nearest list and, near a
-boundary, to others that are almost as near.  The centroids are searched through an
-in-memory neighbour graph, for vectors to place and for queries alike; a query
-reads only the lists whose centroids are not much farther than its nearest.  Equal vectors are
+boundary, to others that are almost as near; an in-memory neighbour graph of the
+centroids finds them.  A query reads the lists with the nearest centroids.  How many is not
+fixed: a sample of queries is compared with all vectors, and enough lists are
+read to find ``RECALL`` of the sample's neighbours.  Equal vectors are
 kept once with their smallest ids, and long lists are cut into blocks, so
 no group of copies meets in one task.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +22,11 @@ from pyspark.sql import functions as F
 
 from riskloom.session import stored
 
+#: Queries compared with all vectors to choose the number of lists to read, and the share of their neighbours to find.
+SAMPLE_QUERIES, RECALL = 256, 0.95
+#: Queries that meet a block of a list in one task, and numbers in one batch of queries.
+QUERY_ROWS, BATCH_NUMBERS = 1 << 16, 4 << 20
+
 
 @dataclass
 class Centroids:
@@ -69,6 +76,10 @@ class Centroids:
                 return found, np.sqrt(np.maximum(0, 2 - 2 * near))
             near = grown
 
+    def ranked(self, vectors: np.ndarray) -> np.ndarray:
+        """Numbers of all centroids, nearest first."""
+        return np.argsort(-(vectors @ self.points.T), axis=1, kind="stable")
+
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
@@ -85,7 +96,28 @@ def usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & ~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, queries: Column, k: int = 5, sample: int = 50_000, list_size: int = 128, copies: int = 4, near: float = 1.1, probes: int = 64, ratio: float = 1.35, block: int = 8192) -> DataFrame:
+def _probes_for_recall(postings: DataFrame, sample: pa.Table, centroids: Centroids, k: int, copies: int) -> int:
+    """Lists that a query has to read to find ``RECALL`` of its k nearest rows, measured on a sample."""
+    asked, points = sample["vec_id"].to_pylist(), _unit(_matrix(sample["v"]))
+    place = np.argsort(centroids.ranked(points), axis=1)
+
+    def search(batches):
+        for batch in batches:
+            ids, lists = batch.column("ids").to_pylist(), batch.column("list").to_numpy()
+            like = points @ _unit(_matrix(batch.column("v"))).T
+            most = min((k + 1) * copies, len(ids))  # a vector is in so many lists at most
+            best = np.argpartition(-like, most - 1, axis=1)[:, :most]
+            out = [(q, i, like[n, j], place[n, lists[j]] + 1) for n, q in enumerate(asked) for j in best[n] for i in ids[j] if i != q]
+            yield pa.RecordBatch.from_arrays([pa.array([o[c] for o in out], t) for c, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.int64()))], ["query_id", "vec_id", "score", "lists"])
+
+    found = postings.mapInArrow(search, "query_id long, vec_id long, score double, lists long")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.min("lists").alias("lists"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    needed = np.sort(found.withColumn("rank", rank).where(F.col("rank") <= k).select("lists").toArrow()["lists"].to_numpy())
+    return int(needed[math.ceil(RECALL * len(needed)) - 1]) if len(needed) else 1
+
+
+def nearest(vectors: DataFrame, queries: Column, k: int = 5, sample: int = 50_000, list_size: int = 128, copies: int = 4, near: float = 1.1, probes: int | None = None, block: int = 8192) -> DataFrame:
     """The ``k`` nearest rows found for every row that ``queries`` selects, by cosine.
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Returns ``query_id``, ``rank``, ``vec_id``
@@ -94,7 +126,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, sample: int = 50_00
 
     ``sample`` bounds the vectors that centroids are fitted on; ``list_size`` is the aim for each list.
     A vector goes to ``copies`` lists at most, within ``near`` times its nearest
-    distance; a query reads ``probes`` lists at most, within ``ratio`` times.
+    distance; a query reads ``probes`` lists, by default as many as measured recall asks for.
     """
     spark = vectors.sparkSession
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(F.col("vec_id").cast("long"), F.transform("embedding", lambda x: x.cast("double")).alias("v"), queries.alias("asks"))
@@ -108,25 +140,38 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, sample: int = 50_00
     share = min(1.0, sample / total)
     fitted = distinct.where(F.pmod(F.xxhash64("v"), F.lit(1 << 30)) < int(share * (1 << 30))).select("v").toArrow()
     points = _matrix(fitted["v"]) if fitted.num_rows else _matrix(distinct.select("v").limit(1).toArrow()["v"])
-    index = spark.sparkContext.broadcast(Centroids.fit(_unit(points), max(8, int(list_size * share))))
-
-    def lists_of(name: str, most: int, within: float):
-        def place(batches):
-            for batch in batches:
-                for start in range(0, batch.num_rows, 512):
-                    part = batch.slice(start, 512)
-                    found, far = index.value.search(_unit(_matrix(part.column("v"))), max(2 * most, 16))
-                    row, at = np.nonzero(far[:, :most] <= within * far[:, :1] + 1e-12)
-                    yield pa.RecordBatch.from_arrays([pa.array(found[row, at], pa.int32()), part.column(name).take(pa.array(row)), part.column("v").take(pa.array(row))], ["list", name, "v"])
-
-        return place
+    centroids = Centroids.fit(_unit(points), max(8, int(list_size * share)))
+    index = spark.sparkContext.broadcast(centroids)
+
+    def place(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                found, far = index.value.search(_unit(_matrix(part.column("v"))), max(2 * copies, 16))
+                row, at = np.nonzero(far[:, :copies] <= near * far[:, :1] + 1e-12)
+                yield pa.RecordBatch.from_arrays([pa.array(found[row, at], pa.int32()), part.column("ids").take(pa.array(row)), part.column("v").take(pa.array(row))], ["list", "ids", "v"])
+
+    postings = stored(distinct.select("ids", "v").mapInArrow(place, "list int, ids array<long>, v array<double>"), "postings")
+    asking = rows.where("asks").select("vec_id", "v").distinct()
+    if probes is None:
+        some = asking.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_QUERIES).toArrow()
+        probes = _probes_for_recall(postings, some, centroids, k, copies) if some.num_rows else 1
+    chunks = max(1, math.ceil(asking.count() / QUERY_ROWS))
+
+    def read(batches):
+        for batch in batches:
+            width = len(batch.column("v")[0]) if batch.num_rows else 1
+            step = max(1, min(512, BATCH_NUMBERS // (probes * width)))
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                found = index.value.ranked(_unit(_matrix(part.column("v"))))[:, :probes]
+                row = pa.array(np.repeat(np.arange(len(found)), found.shape[1]))
+                yield pa.RecordBatch.from_arrays([pa.array(found.ravel(), pa.int32()), part.column("vec_id").take(row), part.column("v").take(row)], ["list", "vec_id", "v"])
 
-    postings = distinct.select("ids", "v").mapInArrow(lists_of("ids", copies, near), "list int, ids array<long>, v array<double>")
-    postings = stored(postings, "postings")
     blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    postings = postings.join(F.broadcast(blocks), "list").select("list", F.pmod(F.xxhash64("v"), F.col("blocks")).cast("int").alias("block"), "ids", "v")
-    asked = rows.where("asks").select("vec_id", "v").distinct().mapInArrow(lists_of("vec_id", probes, ratio), "list int, vec_id long, v array<double>")
-    asked = asked.join(F.broadcast(blocks.toDF("list", "parts")), "list").select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("block"), "vec_id", "v")
+    postings = postings.join(F.broadcast(blocks), "list").select("list", F.pmod(F.xxhash64("v"), F.col("blocks")).cast("int").alias("block"), F.explode(F.sequence(F.lit(1), F.lit(chunks))).alias("chunk"), "ids", "v")
+    asked = asking.mapInArrow(read, "list int, vec_id long, v array<double>")
+    asked = asked.join(F.broadcast(blocks.toDF("list", "parts")), "list").select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("block"), (F.pmod(F.xxhash64("vec_id"), F.lit(chunks)) + 1).cast("int").alias("chunk"), "vec_id", "v")
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         out = [[], [], []]
@@ -149,7 +194,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, sample: int = 50_00
             out[2] = np.einsum("ij,ij->i", a, b) / (np.sqrt(np.einsum("ij,ij->i", a, a)) * np.sqrt(np.einsum("ij,ij->i", b, b)))
         return pa.table([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.float64())], ["query_id", "vec_id", "score"])
 
-    found = postings.groupBy("list", "block").cogroup(asked.groupBy("list", "block")).applyInArrow(compare, "query_id long, vec_id long, score double")
+    found = postings.groupBy("list", "block", "chunk").cogroup(asked.groupBy("list", "block", "chunk")).applyInArrow(compare, "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

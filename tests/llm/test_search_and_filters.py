@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,14 @@ def test_nearest_vectors_recall(spark, mid_dir):
     assert np.mean([len(set(v) & set(got[q])) / len(v) for q, v in want.items()]) >= 0.9
 
 
+def test_recall_holds_with_thousands_of_lists(spark):
+    points = np.random.default_rng(5).normal(size=(20_000, 32))
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "embedding": points.tolist()})).repartition(8)
+    want = exact(np.arange(len(points)), points, np.arange(len(points)) % 100 == 0)
+    got = vector_search.nearest(vectors, F.col("vec_id") % 100 == 0, list_size=8).toPandas().groupby("query_id").vec_id.apply(list)
+    assert np.mean([len(set(v) & set(got[q])) / len(v) for q, v in want.items()]) >= 0.9
+
+
 def test_nearest_with_odd_rows_and_copies(spark):
     rows = [(i, [1.0, 0.0]) for i in range(40)] + [(40, [0.0, 2.0]), (41, [1.0, 1.0]), (42, None), (43, []), (44, [0.0, 0.0]), (45, [float("nan"), 1.0]), (46, [None, 1.0]), (47, [1.0]), (None, [1.0, 0.0]), (41, [1.0, 1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumn("rank", F.lit("x"))
