@@ -6,6 +6,7 @@ aligned with its neighbour by a longest common subsequence of lines, and the
 lines that both have are deleted.  Where the markup itself says what a line is, it decides:
 text in an article stays even if another page repeats it (copied articles,
 licence lines), and menus, adverts or comments go even if no other page has them.
+An element that is furniture only by its name, or as a form, is none if the page's main text lies in it.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,23 +35,51 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _FURNITURE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|sidebar|nav|navbar|navigation|menu|breadcrumbs?|footer|masthead|contentinfo|complementary|comments?|disqus|repl(?:y|ies)|share|social|related|newsletter|subscribe|login|search)(?=$|[\s_-])", re.I)
 
 
-def _role(tag: str, attributes: str, outer: int) -> int:
+class _Part(NamedTuple):
+    """An open element: the role of its text, the places of the elements around it that may be wrappers, and whether an article is among them."""
+
+    tag: str
+    role: int
+    doubtful: tuple[int, ...] | None  # None in what is furniture by its tag
+    in_article: bool
+
+
+def _open(tag: str, attributes: str, place: int, outer: _Part, wrappers: set[int]) -> _Part:
     """What the text of an element is, given what surrounds it."""
+    article = tag in ("article", "main")
+    doubtful, in_article = outer.doubtful, outer.in_article or article
+    if (tag in _FURNITURE_TAGS and tag != "form") or (tag == "header" and not outer.in_article):
+        return _Part(tag, FURNITURE, None, in_article)
     names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)) if attributes else ""
-    if tag in _FURNITURE_TAGS or (tag == "header" and outer != ARTICLE) or (names and tag != "body" and _FURNITURE_NAMES.search(names)):
-        return FURNITURE
-    return ARTICLE if tag in ("article", "main") and outer != FURNITURE else outer
+    if place not in wrappers and (tag == "form" or (names and tag != "body" and _FURNITURE_NAMES.search(names))):
+        if doubtful is not None:
+            doubtful = None if outer.in_article else (*doubtful, place)
+        return _Part(tag, FURNITURE, doubtful, in_article)
+    return _Part(tag, ARTICLE if article and outer.role != FURNITURE else outer.role, doubtful, in_article)
 
 
 def lines_of(page: str | None) -> list[tuple[int, str]]:
     """Blocks of text of a page in order, each with its role; white space is one space, character references are decoded."""
+    lines, wrappers = _parse(page or "", set())
+    return _parse(page or "", wrappers)[0] if wrappers else lines
+
+
+def _parse(page: str, wrappers: set[int]) -> tuple[list[tuple[int, str]], set[int]]:
+    """Lines with their roles, and the places of elements that look like furniture but hold the main text.
+
+    The main text is in the ``main`` element, or else in the article with the first heading of an article; on a page
+    that has text only in such elements, in the one with most of it.
+    """
     out: list[tuple[int, str]] = []
-    open_parts, held, at = [("", PLAIN)], [], 0
-    page = page or ""
+    open_parts, held, at = [_Part("", PLAIN, (), False)], [], 0
+    main = titled = None
+    sizes: Counter[int] = Counter()
 
     def close() -> None:
         if line := " ".join(html.unescape("".join(held)).split()):
-            out.append((open_parts[-1][1], line))
+            out.append((open_parts[-1].role, line))
+            if open_parts[-1].doubtful:
+                sizes[open_parts[-1].doubtful[0]] += len(line)
         held.clear()
 
     for m in _TAG.finditer(page):
@@ -61,16 +91,23 @@ def lines_of(page: str | None) -> list[tuple[int, str]]:
         if tag not in _BLOCKS and tag not in _PARTS:
             continue
         close()
+        if tag == "h1" and not m[2] and titled is None and open_parts[-1].in_article:
+            titled = open_parts[-1].doubtful
         if tag not in _PARTS or m[4].endswith("/"):
             continue
         if not m[2]:
-            open_parts.append((tag, _role(tag, m[4], open_parts[-1][1])))
-        elif any(t == tag for t, _ in open_parts):
-            while open_parts.pop()[0] != tag:
+            open_parts.append(_open(tag, m[4], m.start(), open_parts[-1], wrappers))
+            if tag == "main" and main is None:
+                main = open_parts[-1].doubtful
+        elif any(p.tag == tag for p in open_parts):
+            while open_parts.pop().tag != tag:
                 pass
     held.append(page[at:])
     close()
-    return out
+    found = set(main if main is not None else titled or ())
+    if not found and sizes and all(role == FURNITURE for role, _ in out):
+        found = {sizes.most_common(1)[0][0]}
+    return out, found
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
@@ -99,16 +136,12 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 def main_text(lines: list[tuple[int, str]], neighbour: list[tuple[int, str]] | None) -> tuple[str, int]:
     """Text of a page without furniture, and how many of its lines its neighbour shares.
 
-    A page with an article consists of it.  Any other consists of the lines
-    that its neighbour lacks; of all plain ones, if the neighbour is a copy.
+    Text in an article stays, and so do the other lines that the neighbour lacks; all of them, if the neighbour is a copy.
     """
     shared = common_lines([t for _, t in lines], [t for _, t in neighbour]) if neighbour else set()
-    if any(role == ARTICLE for role, _ in lines):
-        kept = [t for role, t in lines if role == ARTICLE]
-    else:
-        plain = [(i, t) for i, (role, t) in enumerate(lines) if role == PLAIN]
-        kept = [t for i, t in plain if i not in shared] or [t for _, t in plain]
-    return "\n".join(kept), len(shared)
+    own = [(i, role, t) for i, (role, t) in enumerate(lines) if role != FURNITURE]
+    copy = all(i in shared for i, _, _ in own)
+    return "\n".join(t for i, role, t in own if copy or role == ARTICLE or i not in shared), len(shared)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -246,6 +246,26 @@ def test_page_text(spark):
     assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_plain_text_beside_an_article_stays_unless_the_neighbour_has_it():
+    page = "<div>Welcome</div><div>Body {0}</div><article>Card {0}</article><div>Terms</div>"
+    one, two = (html_text.lines_of(page.format(i)) for i in (1, 2))
+    assert html_text.main_text(one, two) == ("Body 1\nCard 1", 2)
+    assert html_text.main_text(one, one)[0] == html_text.main_text(one, None)[0] == "Welcome\nBody 1\nCard 1\nTerms"
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='layout with-sidebar'><article><h1>Title</h1><p>Text</article>{}</div>",
+    "<form id=all><article><header><h1>Title</h1></header><p>Text</article>{}</form>",
+    "<form><div class='has-banner'><main><h2>Title</h2>Text</main>{}</div></form>",
+    "<div class='layout with-sidebar'><article><h2>Title</h2><p>Text</article>{}</div>",
+    "<form id=all><div><h2>Title</h2>Text</div>{}</form>",
+    "<article class='post comments-open'><h1>Title</h1>Text{}</article>",
+])
+def test_a_wrapper_around_the_main_text_is_no_furniture(page):
+    page = "<nav>Home</nav>" + page.format("<div class=sidebar>Aside</div><div class=comments><article>Me too</article></div>")
+    assert html_text.main_text(html_text.lines_of(page), None)[0] == "Title\nText"
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.sampled_from("abc"), max_size=9), st.lists(st.sampled_from("abc"), max_size=9))
 def test_common_lines_are_a_longest_common_subsequence(a, b):
