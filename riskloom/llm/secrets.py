@@ -1,6 +1,7 @@
 """Credentials in texts, with a random forest that removes false positives.
 
-Every long run of key-like characters is a candidate.  A random forest trained
+Every long run of key-like characters is a candidate, and so is whatever is assigned to
+the name of a credential, however short and with any punctuation.  A random forest trained
 on labelled findings tells credentials from other such runs (long words, card numbers,
 file paths, checksums) by their length, the changes between kinds of characters, how much
 of them frequent words cover, signs of a path, and the words beside them.
@@ -22,6 +23,9 @@ LEAST_LENGTH = 16
 _VALUE = rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}"
 #: Names that come before a credential, and names of values that only look like one.
 _SECRET_NAMES = r"(?i)(token|secret|passw|pwd|api.?key|apikey|access.?key|private.?key|auth|bearer|credential)"
+#: A name up to its = or :, and what is assigned: up to white space or a quote, without the punctuation of the sentence.
+_ASSIGNS = rf"{_SECRET_NAMES}[\w-]*[\"'`]?\s*[=:]+"
+_ASSIGNED = r"[\"'`]?([^\s\"'`]{3,}[^\s\"'`,;.)\]}>])"
 _HARMLESS_NAMES = r"(?i)(sha|md5|commit|checksum|digest|uuid|guid|isbn|card|phone|http|www[.])"
 FEATURES = ["length", "digits", "capitals", "kind_changes", "case_changes", "distinct_share", "dictionary", "path_signs", "secret_name", "harmless_name", "assigned", "quoted"]
 
@@ -32,15 +36,27 @@ def find_candidates(texts: DataFrame, *keys: str) -> DataFrame:
     Words stand between white space.  A null text has no candidates.
     """
     words = F.split("text", r"\s+")
-    seen = F.transform("words", lambda w, i: F.when((F.length(w) >= LEAST_LENGTH) & w.rlike(_VALUE), F.struct(i.alias("word_no"), w.alias("word"))))
+
+    def is_candidate(word: Column, i: Column) -> Column:
+        last = F.when(i > 0, F.get("words", i - 1))
+        follows = (last.endswith("=") | last.endswith(":")) & F.concat_ws(" ", F.when(i > 1, F.get("words", i - 2)), last).rlike(f"{_ASSIGNS}$")
+        holds = (word.contains("=") | word.contains(":")) & word.rlike(_ASSIGNS + _ASSIGNED)
+        return ((F.length(word) >= LEAST_LENGTH) & word.rlike(_VALUE)) | holds | follows
+
+    seen = F.transform("words", lambda w, i: F.when(is_candidate(w, i), F.struct(i.alias("word_no"), w.alias("word"))))
     found = texts.select(*keys, words.alias("words")).withColumn("seen", F.filter(seen, lambda c: c.isNotNull())).where(F.size("seen") > 0)
     near = F.transform("seen", lambda c: F.struct(c["word_no"].alias("word_no"), c["word"].alias("word"), F.array_join(F.slice("words", F.greatest(c["word_no"] - 2, F.lit(1)), F.least(c["word_no"], F.lit(3))), " ").alias("before")))
     rows = found.select(*keys, F.explode(near).alias("c")).select(*keys, "c.*")
-    return rows.withColumn("value", F.explode(F.regexp_extract_all("word", F.lit(f"({_VALUE})"), 1)))
+    inside = F.regexp_extract_all("word", F.lit(_ASSIGNS + _ASSIGNED), 2)
+    follows = F.when(F.col("before").rlike(f"{_ASSIGNS}$"), F.regexp_extract_all("word", F.lit(f"^{_ASSIGNED}"), 1)).otherwise(F.array().cast("array<string>"))
+    rows = rows.withColumn("assigned", F.when(F.size(inside) > 0, inside).otherwise(follows))
+    rest = F.aggregate("assigned", F.col("word"), lambda word, value: F.replace(word, value, F.lit(" ")))
+    values = F.concat("assigned", F.regexp_extract_all(rest, F.lit(f"({_VALUE})"), 1))
+    return rows.withColumn("value", F.explode(values)).drop("assigned")
 
 
-def frequent_words(texts: DataFrame, most: int = 300) -> list[str]:
-    """The words of 4 to 12 letters that most texts of a bounded part have, at most ``most``."""
+def frequent_words(texts: DataFrame, most: int = 2000) -> list[str]:
+    """The words of 4 to 12 letters that most texts have, at most ``most``."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\b([a-z]{4,12})\b"), 1))
     counted = texts.select(F.explode(words).alias("word")).groupBy("word").count().where("count > 1")
     return [r[0] for r in counted.orderBy(F.desc("count"), "word").limit(most).collect()]
@@ -106,7 +122,7 @@ def scan(docs: DataFrame, *keys: str, labelled: DataFrame | None = None, thresho
     """
     texts = docs.select(*keys, "text")
     found = stored(find_candidates(texts, *keys), "candidates")
-    words = frequent_words(found.select(F.col("before").alias("text")))
+    words = frequent_words(texts)
     found = with_features(found, words)
     model = fit(label_clear_cases(found) if labelled is None else with_features(labelled, words))
     if model is None:
@@ -126,6 +142,13 @@ def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     keyed = docs.withColumn("_text_key", F.sha2("text", 256))
     found = scan(docs.select(F.sha2("text", 256).alias("_found_key"), "text"), "_found_key").where("is_secret")
     values = found.groupBy("_found_key").agg(F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False).alias("_secrets"))
-    clean = F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, s["value"], F.lit(mask)))
+
+    def hide(text: Column, secret: Column) -> Column:
+        # A short value may also be a part of other words, which stay.
+        quoted = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(secret["value"], F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+        short = F.regexp_replace(text, quoted, F.lit(re.sub(r"([\\$])", r"\\\1", mask)))
+        return F.when(secret["n"] < LEAST_LENGTH, short).otherwise(F.replace(text, secret["value"], F.lit(mask)))
+
+    clean = F.aggregate("_secrets", F.col("text"), hide)
     joined = keyed.join(values, keyed["_text_key"] == values["_found_key"], "left")
     return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)

@@ -78,6 +78,34 @@ def test_credentials_are_told_from_other_long_words(spark):
     assert secrets.scan(spark.createDataFrame([(1, 'password = "aB3dE5fG7hJ9kL1mN3"')], "doc_id long, text string"), "doc_id").first().is_secret
 
 
+def test_short_and_punctuated_credentials_are_found_by_their_name(spark):
+    # All credentials here are made up for the test.
+    rng = np.random.default_rng(4)
+    texts, want = [], {}
+    for i in range(80):
+        a, b, c = ("".join(rng.choice(list(chars), n)) for chars, n in (("abcdeXYZ", 4), ("0123456789", 2), ("fghijKLM", 3)))
+        want[i] = [f"{a}{b}{c}&3", f"{a}{b}{c}!{b}$x{b}{c}9k", f"{b}{c}{b}"][i % 3]
+        form = ["my password: {} is old", "{{\"user\":\"bob\",\"api_key\":\"{}\"}}", "use secret = '{}', then go"][i // 3 % 3]
+        texts += [(i, form.format(want[i])), (1000 + i, f"the author: Somebody{'abc'[i % 3]} wrote to a secretary: nobody")]
+    docs = spark.createDataFrame([*texts, (2000, "password: ab12 but cab123 stays")], "doc_id long, text string")
+    found = secrets.scan(docs, "doc_id").where("is_secret and doc_id < 2000").collect()
+    assert {r.doc_id: r.value for r in found} == want
+    clean = dict(secrets.redact(docs).collect())
+    assert all(want[i] not in clean[i] and "[secret]" in clean[i] for i in want)
+    assert clean[2000] == "password: [secret] but cab123 stays" and clean[1000] == texts[1][1]
+
+
+def test_the_dictionary_is_counted_over_all_texts(spark):
+    # The key is made up for the test.
+    docs = spark.createDataFrame([(1, "walnut grows"), (2, "walnut falls"), (3, "token = 0a1b2c3d4e5f6a7b8c9d")], "doc_id long, text string")
+    asked = []
+    count = secrets.frequent_words
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(secrets, "frequent_words", lambda texts: asked.extend(count(texts)) or asked)
+        secrets.scan(docs, "doc_id").count()
+    assert asked == ["walnut"]
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (60, 50), (60, 40), (7, 7), (70, 70)]
     got = dict(tuple(r) for r in components(spark.createDataFrame(edges, "a long, b long")).collect())
