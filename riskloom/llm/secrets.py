@@ -37,13 +37,16 @@ def find_candidates(texts: DataFrame, *keys: str) -> DataFrame:
     """
     words = F.split("text", r"\s+")
 
-    def is_candidate(word: Column, i: Column) -> Column:
-        last = F.when(i > 0, F.get("words", i - 1))
-        follows = (last.endswith("=") | last.endswith(":")) & F.concat_ws(" ", F.when(i > 1, F.get("words", i - 2)), last).rlike(f"{_ASSIGNS}$")
+    # Words beside the two before them: a look into the array from each word would split the text anew.
+    empty = F.lit("")
+    names = F.zip_with(F.concat(F.array(empty), "words"), F.concat(F.array(empty, empty), "words"), lambda last, other: F.when(last.endswith("=") | last.endswith(":"), F.concat_ws(" ", other, last)))
+    pairs = F.zip_with("words", names, lambda w, name: F.struct(w.alias("word"), name.alias("name")))
+
+    def is_candidate(word: Column, name: Column) -> Column:
         holds = (word.contains("=") | word.contains(":")) & word.rlike(_ASSIGNS + _ASSIGNED)
-        return ((F.length(word) >= LEAST_LENGTH) & word.rlike(_VALUE)) | holds | follows
+        return word.isNotNull() & (((F.length(word) >= LEAST_LENGTH) & word.rlike(_VALUE)) | holds | name.rlike(f"{_ASSIGNS}$"))
 
-    seen = F.transform("words", lambda w, i: F.when(is_candidate(w, i), F.struct(i.alias("word_no"), w.alias("word"))))
+    seen = F.transform(pairs, lambda p, i: F.when(is_candidate(p["word"], p["name"]), F.struct(i.alias("word_no"), p["word"].alias("word"))))
     found = texts.select(*keys, words.alias("words")).withColumn("seen", F.filter(seen, lambda c: c.isNotNull())).where(F.size("seen") > 0)
     near = F.transform("seen", lambda c: F.struct(c["word_no"].alias("word_no"), c["word"].alias("word"), F.array_join(F.slice("words", F.greatest(c["word_no"] - 2, F.lit(1)), F.least(c["word_no"], F.lit(3))), " ").alias("before")))
     rows = found.select(*keys, F.explode(near).alias("c")).select(*keys, "c.*")
