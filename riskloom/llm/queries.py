@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import decontaminate, html_text, language, packing, repeated_text, secrets, similarity_join, token_counts, vector_search
+from riskloom.llm import decontaminate, html_text, language, near_copies, packing, repeated_text, secrets, similarity_join, token_alignment, token_counts, vector_search
 from riskloom.session import stored
 from riskloom.sources.tables import read_table
 
@@ -74,3 +74,16 @@ def document_benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
         (n_hit > 0).alias("contaminated"),
         longest.alias("longest_match"),
     )
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in all of them."""
+    aligned = token_alignment.align(read_table(spark, folder, "documents"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    found = token_alignment.score_links(stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of near copies of every document, and which document of it stays."""
+    return near_copies.near_copies(read_table(spark, folder, "documents"))
