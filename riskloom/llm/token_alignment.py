@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections import Counter
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,11 @@ from riskloom.session import stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Runs of white space from this length on overflow the fast tokenizer's stack.
 _LONG_SPACE = 50_000
-#: Token ids in the windows that a task keeps.
-_MOST_KEPT = 2_000_000
+#: Token ids of the byte-level side in the windows that a task keeps.
+_MOST_KEPT = 500_000
 #: Both ids of a link in one number.
 PAIR = 1 << 32
+_NUMBER = struct.Struct("=q")
 
 
 class ByteTokens:
@@ -75,61 +76,60 @@ class Aligner:
     """Aligns texts and keeps what it learned about windows of token ids."""
 
     def __init__(self, left: ByteTokens, right: PieceTokens):
-        self.left, self.right = left, right
-        self.sizes = [np.array([len(t) for t in side.tokens], np.int64) for side in (left, right)]
-        self.spaced = [np.array([t[:1] == b" " for t in side.tokens]) for side in (left, right)]
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[tuple, int] = {}
-        self.groups: list[str] = []
-        self.links: list[np.ndarray] = []
+        self.sides = left, right
+        self.lengths = [np.array([len(t) for t in side.tokens], np.int64) for side in self.sides]
+        self.spaced = [np.array([t[:1] == b" " for t in side.tokens]) for side in self.sides]
+        self.names = [[str(i) for i in range(len(side.tokens))] for side in self.sides]
+        self.sizes = [sizes.tolist() for sizes in self.lengths]
+        #: By the ids of both sides, as bytes: a window's groups as text and its links as 64-bit numbers.
+        self.known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
         self.kept = 0
 
-    def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> int:
-        """Number of a window; its groups and links are worked out when it is new."""
-        ends_a, ends_b = np.cumsum(self.sizes[0][list(a)]), np.cumsum(self.sizes[1][list(b)])
-        _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        groups, i, j = [], 0, 0
-        for x, y in zip(last_a.tolist(), last_b.tolist()):
-            groups.append(f"{','.join(map(str, a[i : x + 1]))}|{','.join(map(str, b[j : y + 1]))}")
-            i, j = x + 1, y + 1
-        self.known[a, b] = number = len(self.groups)
-        self.kept += len(a) + len(b)
-        self.groups.append(";".join(groups))
-        self.links.append(np.array(a, np.int64)[last_a] * PAIR + np.array(b, np.int64)[last_b])
-        return number
+    def window(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
+        """Groups and links of a window that is new."""
+        (name_a, name_b), (size_a, size_b) = self.names, self.sizes
+        if len(a) == len(b) == 1:
+            return f"{name_a[a[0]]}|{name_b[b[0]]}", _NUMBER.pack(a[0] * PAIR + b[0])
+        groups, links, own_a, own_b, j, ahead = [], [], [], [], -1, 0
+        for token in a:
+            own_a.append(name_a[token])
+            ahead -= size_a[token]
+            while ahead < 0:
+                j += 1
+                own_b.append(name_b[b[j]])
+                ahead += size_b[b[j]]
+            if not ahead:  # both tokens end here
+                groups.append(",".join(own_a) + "|" + ",".join(own_b))
+                links.append(_NUMBER.pack(token * PAIR + b[j]))
+                own_a, own_b = [], []
+        return ";".join(groups), b"".join(links)
 
     def align(self, text: str | None) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
         """Tokens of each side, groups, the groups' text, and the distinct links with their numbers."""
         nothing = 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
         if not text:
             return nothing
-        a, b, own = tuple(self.left.ids(" " + text)), tuple(self.right.ids(text)), b" " + text.encode()
-        if any(b"".join(map(side.tokens.__getitem__, ids)) != own for side, ids in ((self.left, a), (self.right, b))):
+        ids = self.sides[0].ids(" " + text), self.sides[1].ids(text)
+        if any(b"".join(map(side.tokens.__getitem__, own)) != b" " + text.encode() for side, own in zip(self.sides, ids)):
             return nothing
-        if self.kept > _MOST_KEPT:
-            self.forget()
-        starts, cuts = [], []
-        for ids, sizes, spaced in zip((a, b), self.sizes, self.spaced):
-            ids = np.array(ids)
-            cut = np.flatnonzero(spaced[ids])
-            starts.append((np.cumsum(sizes[ids]) - sizes[ids])[cut])
-            cuts.append(cut)
+        packed = [np.array(own, np.int32) for own in ids]
+        cuts = [np.flatnonzero(spaced[own]) for spaced, own in zip(self.spaced, packed)]
+        starts = [(np.cumsum(sizes[own]) - sizes[own])[cut] for sizes, own, cut in zip(self.lengths, packed, cuts)]
         _, i, j = np.intersect1d(*starts, assume_unique=True, return_indices=True)
-        i, j = [*cuts[0][i].tolist(), len(a)], [*cuts[1][j].tolist(), len(b)]
-        known, number = self.known.get, self.window
-        windows = []
+        i, j = [*cuts[0][i].tolist(), len(ids[0])], [*cuts[1][j].tolist(), len(ids[1])]
+        if self.kept > _MOST_KEPT:
+            self.known, self.kept = {}, 0
+        known, (a, b), groups, links = self.known, (own.tobytes() for own in packed), [], []
         for x, nx, y, ny in zip(i, i[1:], j, j[1:]):
-            key = a[x:nx], b[y:ny]
-            n = known(key)
-            windows.append(number(*key) if n is None else n)
-        times = Counter(windows)
-        links = [self.links[n] for n in times]
-        every = np.concatenate(links)
-        pairs, place = np.unique(every, return_inverse=True)
-        counts = np.bincount(place, np.repeat(list(times.values()), [len(x) for x in links])).astype(np.int64)
-        return len(a), len(b), int(counts.sum()), ";".join([self.groups[n] for n in windows]), pairs, counts
+            key = a[4 * x : 4 * nx], b[4 * y : 4 * ny]
+            found = known.get(key)
+            if found is None:
+                known[key] = found = self.window(ids[0][x:nx], ids[1][y:ny])
+                self.kept += nx - x
+            groups.append(found[0])
+            links.append(found[1])
+        pairs, counts = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
+        return len(ids[0]), len(ids[1]), int(counts.sum()), ";".join(groups), pairs, counts
 
 
 def align(docs: DataFrame, left: str = "byte_bpe_50k", right: str = "piece_bpe_32k", folder: str | None = None) -> DataFrame:
