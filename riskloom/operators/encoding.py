@@ -97,7 +97,7 @@ def fit(train: DataFrame, numeric=NUMERIC_MODEL_COLUMNS, categorical=CATEGORICAL
         x = F.col(c).cast("double")
         aggs += [F.avg(x).alias(f"m_{c}"), F.stddev_pop(x).alias(f"s_{c}")]
     stats = train.agg(*aggs).collect()[0] if aggs else {}
-    means = {c: float(stats[f"m_{c}"]) for c in numeric}
+    means = {c: float(stats[f"m_{c}"] or 0.0) for c in numeric}
     scales = {}
     for c in numeric:
         s = stats[f"s_{c}"]

@@ -9,6 +9,8 @@ included).  NaN is treated as missing wherever a statistic is taken.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -186,23 +188,35 @@ def box_stats(
     column: str,
     group_col: str | None = None,
     approximate: bool = False,
+    with_all: bool = False,
 ) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier count.
 
     The quartiles of the (few) groups come to the driver and return as literal
-    fences, so the whisker pass is one aggregate over the values.
+    fences, so the whisker pass is one aggregate over the values.  ``with_all`` adds a row over
+    all values, worked out in the same passes, and a column ``scope`` ('all' or 'class').
     """
     rows = present(df, column).select(
         *([F.col(group_col)] if group_col else []), F.col(column).cast("double").alias("_v")
     )
-    if group_col:
-        rows = rows.where(F.col(group_col).isNotNull())
     groups = [group_col] if group_col else []
+    if with_all:
+        kind = rows.schema[group_col].dataType
+        scopes = F.array(
+            F.struct(F.lit("all").alias("scope"), F.lit(None).cast(kind).alias(group_col)),
+            F.struct(F.lit("class").alias("scope"), F.col(group_col)),
+        )
+        groups = ["scope", group_col]
+        rows = rows.select("_v", F.explode(scopes).alias("_s")).select("_s.*", "_v").where((F.col("scope") == "all") | F.col(group_col).isNotNull())
+    elif group_col:
+        rows = rows.where(F.col(group_col).isNotNull())
     quant = approx_quantiles if approximate else exact_quantiles
     quartiles = quant(rows, "_v", [0.25, 0.5, 0.75], groups, names=["q1", "median", "q3"]).collect()
+    if with_all and not quartiles:  # no values at all: one row that says so
+        return box_stats(df, column, approximate=approximate).select(F.lit("all").alias("scope"), F.lit(None).cast(kind).alias(group_col), "*")
 
     def group_is(r):
-        return (F.col(group_col) == F.lit(r[group_col])) if group_col else F.lit(True)
+        return reduce(and_, (F.col(g).eqNullSafe(F.lit(r[g])) for g in groups), F.lit(True))
 
     def per_group(value):
         expr = None

@@ -107,3 +107,20 @@ def stratified_split(
     quotas = class_quotas(counts, test_size)
     flagged = select_smallest_by_hash(df, label_col, quotas, seed, id_col, bits=bucket_bits(max(counts.values())))
     return flagged.withColumn(split_col, F.when(F.col("_selected"), "train").otherwise("test")).drop("_selected")
+
+
+def stratified_folds(df: DataFrame, folds: int, label_col: str = "class", seed: int = 42, id_col: str = "row_id") -> DataFrame:
+    """Append ``fold`` (1 to ``folds``): each label's rows are dealt out in turn, in the order of a seeded hash.
+
+    The fold sizes of a label differ by one at most.  Only rows of one hash
+    bucket are ranked together; the counts of the buckets before give the rest.
+    """
+    largest = df.groupBy(label_col).count().agg(F.max("count")).first()[0] or 0
+    keyed = df.withColumn("_h", hash_key(id_col, seed)).withColumn("_hb", F.shiftrightunsigned("_h", 64 - bucket_bits(largest)))
+    earlier = Window.partitionBy(label_col).orderBy("_hb").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = keyed.groupBy(label_col, "_hb").agg(F.count(F.lit(1)).alias("_cnt"))
+    buckets = buckets.select(label_col, "_hb", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_before"))
+    rank = F.row_number().over(Window.partitionBy(label_col, "_hb").orderBy("_h", id_col)) - 1
+    # At most 2**20 buckets per label: a bounded table.
+    placed = keyed.withColumn("_rank", rank).join(F.broadcast(buckets), [label_col, "_hb"])
+    return placed.withColumn("fold", ((F.col("_before") + F.col("_rank")) % folds + 1).cast("int")).select(*df.columns, "fold")
