@@ -238,12 +238,7 @@ def card_histogram_by_class(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _raw(spark, folder)
-    overall = profile.box_stats(raw, "purchase_value").select(
-        F.lit("all").alias("scope"), F.lit(None).cast("int").alias("class"), "*"
-    )
-    by_class = profile.box_stats(raw, "purchase_value", "class").select(F.lit("class").alias("scope"), "*")
-    return overall.unionByName(by_class)
+    return profile.box_stats(_raw(spark, folder), "purchase_value", "class", with_all=True)
 
 
 def card_amount_box_stats(spark: SparkSession, folder: str) -> DataFrame:
