@@ -26,30 +26,66 @@ from riskloom.session import stored
 _PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^ \n\t\r,.])|[,.]+(?![^ \n\t\r])|[^ \n\t\r]+")
 #: Parts whose ids a task keeps at most, and their longest length.
 _MOST_KEPT, _LONGEST_KEPT = 250_000, 40
+#: Parts that are one word in normal form, so that only the merging of letters is left to do.
+_WORD = re.compile(r"[a-zß-öø-ÿ]+|[,.]+")
+#: The sign for the end of a word in the vocabulary.
+_WORD_END = "</w>"
 
 
 def _parts(text: str | None) -> list[str]:
     """Parts of a text for the word tokenizer, in lower case where that cannot change the result."""
     text = text or ""
-    return _PARTS.findall(text if "Σ" in text or "<|" in text else text.lower())
-
-
-def token_ids(texts: list[str | None], tokenizer, kept: dict[str, bytes] | None = None) -> list[bytes]:
+    return _PARTS.findall(text if "Σ" in text or "İ" in text or "<|" in text else text.lower())
+
+
+class PartIds(dict):
+    """Ids of parts as little-endian unsigned 32-bit numbers; a part that is asked for first gets them with the next ``fill``."""
+
+    def __init__(self, tokenizer):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer, self.new = tokenizer, []
+        self.merger = Tokenizer(tokenizer.model)
+        self.merger.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
+
+    def __missing__(self, part: str) -> bytearray:
+        self[part] = ids = bytearray()
+        self.new.append((part, ids))
+        return ids
+
+    def fill(self) -> None:
+        """Tokenise the new parts: words many at a time, cut where a word ends, and all others as they are."""
+        words = [(p, ids) for p, ids in self.new if _WORD.fullmatch(p)]
+        others = [(p, ids) for p, ids in self.new if not _WORD.fullmatch(p)]
+        for i in range(0, len(words), 500):
+            some = words[i : i + 500]
+            found = np.array(self.merger.encode_batch_fast([" ".join(p for p, _ in some)], add_special_tokens=False)[0].ids, "<u4")
+            data, cuts = found.tobytes(), (4 * np.flatnonzero(self.ends[found]) + 4).tolist()
+            for (_, ids), start, end in zip(some, [0, *cuts], cuts):
+                ids += data[start:end]
+        for i in range(0, len(others), 500):
+            some = others[i : i + 500]
+            for (_, ids), found in zip(some, self.tokenizer.encode_batch_fast([p for p, _ in some], add_special_tokens=False)):
+                ids += np.array(found.ids, "<u4").tobytes()
+        for part, _ in self.new:
+            if len(part) > _LONGEST_KEPT:
+                del self[part]
+        self.new = []
+
+
+def token_ids(texts: list[str | None], known: PartIds) -> list[bytes]:
     """Ids of whole texts as little-endian unsigned 32-bit numbers; each distinct part is tokenised once.
 
-    ``kept`` has the ids of parts from earlier texts and gets new ones.
+    ``known`` has the ids of parts from earlier texts and gets new ones.
     """
-    split = [_parts(t) for t in texts]
-    kept = {} if kept is None else kept
-    if len(kept) > _MOST_KEPT:
-        kept.clear()
-    new = list({p for own in split for p in own if p not in kept})
-    found = {}
-    for i in range(0, len(new), 5_000):
-        some = new[i : i + 5_000]
-        for part, encoding in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-            (kept if len(part) <= _LONGEST_KEPT else found)[part] = np.array(encoding.ids, "<u4").tobytes()
-    return [b"".join([kept[p] if p in kept else found[p] for p in own]) for own in split]
+    if len(known) > _MOST_KEPT:
+        known.clear()
+    found = [list(map(known.__getitem__, _parts(t))) for t in texts]
+    known.fill()
+    return [b"".join(own) for own in found]
 
 
 def token_pieces(docs: DataFrame, capacity: int = 2048, end_id: int = 0, vocabulary: str = "word_bpe_49k.json", folder: str | None = None) -> DataFrame:
@@ -66,11 +102,11 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, end_id: int = 0, vocabul
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer, keys = Tokenizer.from_file(tokenizer_file(vocabulary, folder)), row_keys()
-        end, kept = np.array([end_id], "<u4").tobytes(), {}
+        known, keys = PartIds(Tokenizer.from_file(tokenizer_file(vocabulary, folder))), row_keys()
+        end = np.array([end_id], "<u4").tobytes()
         for batch in slices(batches, max_bytes=2 << 20):
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), token_ids(batch.column("text").to_pylist(), tokenizer, kept)):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), token_ids(batch.column("text").to_pylist(), known)):
                 ids, key = ids + end, next(keys)
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
