@@ -295,5 +295,6 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     found = rows.select("key", "doc_id", "set_key", "n_shingles").join(sets.select("set_key", "part"), "set_key", "left").withColumn("part", F.coalesce("part", "key"))
     found = stored(found.drop("set_key", "key"), "members")
-    names = found.groupBy("part").agg(F.min("doc_id").alias("component_id"))
+    # A table of its own, so that a large component's rows can be spread over tasks when they meet their name.
+    names = stored(found.groupBy("part").agg(F.min("doc_id").alias("component_id")), "names")
     return found.join(names, "part").select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
