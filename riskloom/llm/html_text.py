@@ -15,6 +15,7 @@ import html
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,7 +26,11 @@ from riskloom.llm.common import slices
 from riskloom.llm.url_filter import url_host, url_path
 
 FURNITURE, PLAIN, ARTICLE = range(3)
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+_ORDER = ("host", "path", "page_id")
+_START = re.compile(r"<(?:(!--)|(/?)([a-zA-Z][^\s/>]*)|[!?/])")
+_QUOTED = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
+#: Elements whose content is no text of the page.
+_SILENT = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in "script style template noscript textarea title svg iframe".split()}
 #: Elements that begin and end a block of text.
 _BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre search section select summary table tbody td tfoot th thead tr ul".split())
 #: Of these, the ones that can hold a part of a page with a role of its own.
@@ -36,11 +41,14 @@ _FURNITURE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w
 
 
 class _Part(NamedTuple):
-    """An open element: the role of its text, the places of the elements around it that may be wrappers, and whether an article is among them."""
+    """An open element: the role of its text, the elements around it that may be wrappers, and whether an article is among them.
+
+    The wrappers are a chain: place of the innermost, place of the outermost, and the chain outside the innermost.
+    """
 
     tag: str
     role: int
-    doubtful: tuple[int, ...] | None  # None in what is furniture by its tag
+    doubtful: tuple | None  # None in what is furniture by its tag
     in_article: bool
 
 
@@ -53,11 +61,40 @@ def _open(tag: str, attributes: str, place: int, outer: _Part, wrappers: set[int
     names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)) if attributes else ""
     if place not in wrappers and (tag == "form" or (names and tag != "body" and _FURNITURE_NAMES.search(names))):
         if doubtful is not None:
-            doubtful = None if outer.in_article else (*doubtful, place)
+            doubtful = None if outer.in_article else (place, doubtful[1] if doubtful else place, doubtful)
         return _Part(tag, FURNITURE, doubtful, in_article)
     return _Part(tag, ARTICLE if article and outer.role != FURNITURE else outer.role, doubtful, in_article)
 
 
+def _tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Tags of a page in order: start, end, whether it closes, name and attributes.
+
+    Comments and silent elements come whole and without a name.  Every part of the page is read a fixed number of times, however
+    broken it is: a last tag without an end is text, and after a quotation mark without its
+    partner, quotation marks no longer protect the end of a tag.
+    """
+    at, quotes = 0, True
+    while m := _START.search(page, at):
+        start, after = m.start(), m.end()
+        if m[1]:
+            end = page.find("-->", after)
+            at = end + 3 if end >= 0 else len(page)
+            yield start, at, False, "", ""
+            continue
+        end = page.find(">", after)
+        if end < 0:
+            return
+        if m[3] and quotes and (page.find('"', after, end) >= 0 or page.find("'", after, end) >= 0):
+            closed = _QUOTED.match(page, after)
+            quotes = closed is not None
+            end = closed.end() - 1 if closed else end
+        at, name, attributes = end + 1, (m[3] or "").lower(), page[after:end]
+        if name in _SILENT and not m[2] and not attributes.endswith("/"):
+            closed = _SILENT[name].search(page, at)
+            at, name = closed.end() if closed else len(page), ""
+        yield start, at, bool(m[2]), name, attributes
+
+
 def lines_of(page: str | None) -> list[tuple[int, str]]:
     """Blocks of text of a page in order, each with its role; white space is one space, character references are decoded."""
     lines, wrappers = _parse(page or "", set())
@@ -74,37 +111,42 @@ def _parse(page: str, wrappers: set[int]) -> tuple[list[tuple[int, str]], set[in
     open_parts, held, at = [_Part("", PLAIN, (), False)], [], 0
     main = titled = None
     sizes: Counter[int] = Counter()
+    counts: Counter[str] = Counter()  # open elements by name
 
     def close() -> None:
         if line := " ".join(html.unescape("".join(held)).split()):
             out.append((open_parts[-1].role, line))
             if open_parts[-1].doubtful:
-                sizes[open_parts[-1].doubtful[0]] += len(line)
+                sizes[open_parts[-1].doubtful[1]] += len(line)
         held.clear()
 
-    for m in _TAG.finditer(page):
-        held.append(page[at : m.start()])
-        at = m.end()
-        tag = (m[3] or "").lower()
+    for start, end, closes, tag, attributes in _tags(page):
+        held.append(page[at:start])
+        at = end
         if tag == "br":
             held.append(" ")
         if tag not in _BLOCKS and tag not in _PARTS:
             continue
         close()
-        if tag == "h1" and not m[2] and titled is None and open_parts[-1].in_article:
+        if tag == "h1" and not closes and titled is None and open_parts[-1].in_article:
             titled = open_parts[-1].doubtful
-        if tag not in _PARTS or m[4].endswith("/"):
+        if tag not in _PARTS or attributes.endswith("/"):
             continue
-        if not m[2]:
-            open_parts.append(_open(tag, m[4], m.start(), open_parts[-1], wrappers))
+        if not closes:
+            open_parts.append(_open(tag, attributes, start, open_parts[-1], wrappers))
             if tag == "main" and main is None:
                 main = open_parts[-1].doubtful
-        elif any(p.tag == tag for p in open_parts):
-            while open_parts.pop().tag != tag:
-                pass
+            counts[tag] += 1
+        elif counts[tag]:
+            while (popped := open_parts.pop().tag) != tag:
+                counts[popped] -= 1
+            counts[tag] -= 1
     held.append(page[at:])
     close()
-    found = set(main if main is not None else titled or ())
+    found, chain = set(), main if main is not None else titled
+    while chain:
+        found.add(chain[0])
+        chain = chain[2]
     if not found and sizes and all(role == FURNITURE for role, _ in out):
         found = {sizes.most_common(1)[0][0]}
     return out, found
@@ -112,13 +154,18 @@ def _parse(page: str, wrappers: set[int]) -> tuple[list[tuple[int, str]], set[in
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
     """Places in ``a`` of a longest common subsequence of two lists of lines."""
+    start, end_a, end_b = 0, len(a), len(b)
+    while start < min(end_a, end_b) and a[start] == b[start]:
+        start += 1
+    while start < min(end_a, end_b) and a[end_a - 1] == b[end_b - 1]:
+        end_a, end_b = end_a - 1, end_b - 1
     where = defaultdict(list)
-    for j in range(len(b) - 1, -1, -1):  # from the end, so that one line of ``a`` takes one place at most
+    for j in range(end_b - 1, start - 1, -1):  # from the end, so that one line of ``a`` takes one place at most
         where[b[j]].append(j)
     ends: list[int] = []
     chains: list[tuple] = []
-    for i, line in enumerate(a):
-        for j in where.get(line, ()):
+    for i in range(start, end_a):
+        for j in where.get(a[i], ()):
             k = bisect_left(ends, j)
             chain = (i, chains[k - 1] if k else None)
             if k == len(ends):
@@ -126,7 +173,7 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
                 chains.append(chain)
             else:
                 ends[k], chains[k] = j, chain
-    found, chain = set(), chains[-1] if chains else None
+    found, chain = {*range(start), *range(end_a, len(a))}, chains[-1] if chains else None
     while chain:
         found.add(chain[0])
         chain = chain[1]
@@ -144,11 +191,46 @@ def main_text(lines: list[tuple[int, str]], neighbour: list[tuple[int, str]] | N
     return "\n".join(t for i, role, t in own if copy or role == ARTICLE or i not in shared), len(shared)
 
 
+def _with_neighbours(pages: DataFrame) -> DataFrame:
+    """Pages sorted by host, path and id in parts of about equal size.
+
+    Each ``part`` also has the pages next to it on either side, with ``guest`` set, so that
+    a page meets the same neighbours however the pages are dealt out.
+    """
+    keys = pages.select("host", "path", "page_id").repartitionByRange(*_ORDER).withColumn("part", F.spark_partition_id())
+    key = F.struct(*_ORDER)
+    # Two keys for every part of the table.
+    ends = sorted(tuple(map(_comparable, r)) for r in keys.groupBy("part").agg(F.min(key).alias("first"), F.max(key).alias("last")).select("first", "last").collect())
+    firsts, lasts = [e[0] for e in ends], [e[1] for e in ends]
+
+    @F.arrow_udf("array<struct<part:int,guest:boolean>>")
+    def places(host: pa.Array, path: pa.Array, page_id: pa.Array) -> pa.Array:
+        out = []
+        for own in map(_comparable, zip(host.to_pylist(), path.to_pylist(), page_id.to_pylist())):
+            part = min(bisect_left(lasts, own), len(lasts) - 1)
+            found = [{"part": part, "guest": False}]
+            if own == lasts[part] and part + 1 < len(lasts):
+                found.append({"part": part + 1, "guest": True})
+            if own == firsts[part] and part:
+                found.append({"part": part - 1, "guest": True})
+            out.append(found)
+        return pa.array(out, pa.list_(pa.struct([("part", pa.int32()), ("guest", pa.bool_())])))
+
+    placed = pages.select("*", F.explode(places(*_ORDER)).alias("place")).select("*", "place.*").drop("place")
+    return placed.repartitionById(max(1, len(ends)), "part").sortWithinPartitions("part", *_ORDER)
+
+
+def _comparable(key) -> tuple:
+    """A page's key in Spark's order: text by its bytes, null first."""
+    host, path, page_id = key
+    return host.encode(), path.encode(), page_id is not None, page_id or 0
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages``: ``page_id``, ``url``, ``text``, ``n_chars`` and ``n_shared``.
 
-    The neighbour of a page is the one before it on its host in order of path; for the first
-    of a host, or of a task's part of a large host, the one after it.  A page alone on its host has none.  A
+    The neighbour of a page is the one before it on its host in order of path and id; for the first
+    of a host, the one after it.  A page alone on its host has none.  A
     null page has an empty text.  Null ids and URLs and repeated rows keep their rows.
     """
 
@@ -161,19 +243,17 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
         for batch in slices(batches, "html"):
             rows = []
-            for page_id, url, host, page in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "host", "html"))):
-                now = (page_id, url, host, lines_of(page))
-                if held:
+            for page_id, url, host, part, guest, page in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "host", "part", "guest", "html"))):
+                now = (page_id, url, (part, host), lines_of(page), guest)
+                if held and not held[4]:
                     rows.append(row(held, before if before and before[2] == held[2] else now))
                 before, held = held, now
             yield _batch(rows)
-        if held:
+        if held and not held[4]:
             yield _batch([row(held, before)])
 
     columns = [F.col("page_id").cast("long"), "url", "html", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")]
-    order = ["host", "path", "page_id"]
-    ordered = pages.select(*columns).repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.mapInArrow(compare, "page_id long, url string, text string, n_chars long, n_shared long")
+    return _with_neighbours(pages.select(*columns)).mapInArrow(compare, "page_id long, url string, text string, n_chars long, n_shared long")
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
