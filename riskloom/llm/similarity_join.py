@@ -16,7 +16,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.common import row_keys, slices
@@ -115,6 +115,29 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance:
     (null if it has none).  ``n_links`` counts the other rows a document is linked with, copies included.
     A text without words, or null, is linked with nothing.
     """
+    members = _class_members(docs, threshold, tolerance)
+    names = members.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    return members.join(names, "root").select("doc_id", "class_id", "n_links")
+
+
+def one_of_each_class(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
+    """The rows of ``docs`` that stay when one document of every class of ``similar_documents`` does.
+
+    It is one with the smallest ``doc_id``; a row without an id stays only where its class has no other.  Different
+    texts that share an id are told apart.  Of rows that repeat both id and text one stays.
+    """
+    members = _class_members(docs, threshold, tolerance)
+    kept = members.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")).select(_row_name(F.col("first.doc_id"), F.col("first.text_key")).alias("_row_name")).distinct()
+    named = docs.withColumn("_row_name", _row_name(F.col("doc_id"), F.md5("text")))
+    return named.join(kept, "_row_name", "left_semi").dropDuplicates(["_row_name"]).select(*docs.columns)
+
+
+def _row_name(doc_id: Column, text_key: Column) -> Column:
+    return F.concat_ws("/", *(F.coalesce(c.cast("string"), F.lit("-")) for c in (doc_id.cast("long"), text_key)))
+
+
+def _class_members(docs: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """Every row's ``doc_id``, ``text_key``, number of links and ``root``, the same number in all of a class."""
     needed = least_matches(threshold, tolerance)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.md5("text").alias("text_key"), "text")
 
@@ -218,6 +241,4 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance:
     roots = components(links.select("node", "least"))
     near = links.groupBy("node").agg(F.sum("n").alias("n"))
     classes = sets.join(near, "node", "left").join(roots, "node", "left").select("set_key", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"), F.coalesce("root", "node").alias("root"))
-    members = rows.select("key", "doc_id", "set_key").join(classes, "set_key", "left").select("doc_id", F.coalesce("root", "key").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    names = members.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return members.join(names, "root").select("doc_id", "class_id", "n_links")
+    return rows.select("key", "doc_id", "text_key", "set_key").join(classes, "set_key", "left").select("doc_id", "text_key", F.coalesce("root", "key").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -126,3 +126,13 @@ def test_pipeline_stages(spark, small_dir, empty):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
     assert empty or docs.count() > 100
+
+
+def test_near_duplicate_stage_keeps_different_texts_with_one_id(spark, small_dir):
+    text = " ".join(f"word{i}" for i in range(60))
+    other, third = text.replace("word", "other"), text.replace("word", "third")
+    rows = [(1, text), (1, other), (2, text + " more"), (None, text), (None, third), (None, third), (3, None), (3, None), (1, text)]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, small_dir)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(1, text), (1, other), (None, third), (3, None)], key=str)

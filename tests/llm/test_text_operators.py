@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -49,7 +50,7 @@ def test_token_counts_equal_the_tokenizer(spark, odd, none):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.text(alphabet=st.sampled_from("ab .,'\n\t\r▁éΣ1½<|> ́İK中"), max_size=30))
+@given(st.text(alphabet=st.sampled_from("ab .,'\n\t\r▁éΣ1½<|> ́İK中\u0323"), max_size=30))
 def test_parts_of_a_text_tokenise_as_the_whole(text):
     import sentencepiece
     from tokenizers import Tokenizer
@@ -57,7 +58,8 @@ def test_parts_of_a_text_tokenise_as_the_whole(text):
     folder = os.environ["TOKENIZER_DIR"]
     whole = Tokenizer.from_file(os.path.join(folder, "word_bpe_49k.json"))
     ids = b"".join(i.to_bytes(4, "little") for i in whole.encode(text, add_special_tokens=False).ids)
-    assert packing.token_ids([text], whole) == [ids]
+    known = packing.PartIds(whole)
+    assert packing.token_ids([text, text], known) == packing.token_ids([text, text], known) == [ids, ids]
     path = os.path.join(folder, "piece_bpe_32k.model")
     pieces = sentencepiece.SentencePieceProcessor(model_file=path).encode(text)
     assert sum(token_counts.count_pieces(token_counts.pre_tokens(text), path)) == len(pieces)
@@ -279,3 +281,31 @@ def test_common_lines_are_a_longest_common_subsequence(a, b):
 def test_query_digests(spark, small_dir):
     found = queries.document_benchmark_matches(spark, small_dir).where("n_items = 0").first()
     assert found.items_sha256 == hashlib.sha256(b"").hexdigest() and not found.contaminated
+
+
+@pytest.mark.parametrize("piece", ['<a href="x ', "<div ", "<a '>'", "<! ", "<div class=ad>x", "<form><article><h1>x</h1>", "<ul></div>", "</script <script "])
+def test_a_megabyte_of_broken_markup_takes_seconds(piece):
+    # Made-up broken pages.
+    start = time.process_time()
+    html_text.lines_of(piece * (1_000_000 // len(piece)) + '"')
+    assert time.process_time() - start < 20
+
+
+def test_page_texts_do_not_depend_on_partitions(spark):
+    page = "<body><div>Menu of {h}</div><div>Offer {h}</div><p>Own text {i}</p><div>Terms</div></body>"
+    pages = [(i, f"http://{h}.org/{i % 5}/{i}", page.format(h=h, i=i)) for i, h in enumerate(["a"] * 9 + ["b"] * 2 + ["c"] + ["d"] * 20)]
+    df = spark.createDataFrame([*pages, (None, None, "<p>alone</p>")], "page_id long, url string, html string")
+    found = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("1", "12", "200"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+            found.append(rows(html_text.extract_text(df.repartition(int(parts))).select("page_id", "text", "n_shared")))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found[0] == found[1] == found[2]
+    texts = {page_id: text for page_id, text, _ in found[0]}
+    assert all(texts[i] == f"Own text {i}" for i in range(32) if i != 11)
+    assert texts[11] == "Menu of c\nOffer c\nOwn text 11\nTerms" and texts[None] == "alone"
