@@ -27,12 +27,9 @@ def keep_language_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every class of near-duplicates, the one with the smallest id.
 
-    Of repeated rows with that id one stays; documents without an id stay.
+    Different texts that share an id both stay.  Of rows that repeat both id and text one stays.
     """
-    classes = similarity_join.similar_documents(docs)
-    kept = classes.where("doc_id = class_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    return similarity_join.one_of_each_class(docs)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
