@@ -170,3 +170,15 @@ def test_saved_state_reproduces_the_vectors(spark, small_dir, tmp_path):
     a = sorted(encoding.assemble(rows, state).collect())
     b = sorted(encoding.assemble(rows, again).collect())
     assert a == b
+
+
+def test_balance_of_the_training_stages(spark, small_dir):
+    rows = training.split_model_rows(spark, small_dir)
+    counts = {(r["split"], r["class"]): r["count"] for r in rows.groupBy("split", "class").count().collect()}
+    want = {part: (counts[part, 0], counts[part, 1]) for part in ("train", "test")}
+    want["train_resampled"] = (counts["train", 0], int(0.3 * counts["train", 0]))
+    for found in (training.stage_balance(spark, small_dir), training.training_set_build(spark, small_dir)):
+        found = {r["stage"]: r for r in found.collect()}
+        assert {stage: (r["legitimate_count"], r["fraud_count"]) for stage, r in found.items()} == want
+        for r in found.values():
+            assert r["rows"] == r["legitimate_count"] + r["fraud_count"] and r["fraud_rate"] == pytest.approx(r["fraud_count"] / r["rows"])
