@@ -61,12 +61,36 @@ def test_exact_neighbors_with_many_cells(spark, vectors):
     minority = vectors.where(F.col("class") == 1).select("row_id", "features")
     want = _brute_force(minority.collect())
     got = {}
-    for r in minority_neighbors(minority, k=5, max_pivots=64).collect():
+    for r in minority_neighbors(minority, k=5, max_cells=64).collect():
         got.setdefault(r["row_id"], []).append((r["rank"], r["distance"]))
     for rid, items in got.items():
         assert np.allclose([d for _, d in sorted(items)], [d for _, d in want[rid]])
 
 
+def test_boxes_leave_few_cells_to_search():
+    from riskloom.operators.neighbors import _Tree
+
+    rng, shares = np.random.default_rng(5), []
+    for n in (500, 4000):
+        # Made-up rows: skewed numbers, and one-hot categories of which one is frequent.
+        numbers = rng.lognormal(size=(n, 4))
+        categories = [np.eye(size)[np.minimum(rng.geometric(0.4, n) - 1, size - 1)] for size in (3, 5, 8, 40)]
+        X = np.hstack([numbers, *categories])
+        cells = _Tree(X, 2 * int(n**0.5)).place(X)
+        squares = (X**2).sum(1)
+        distance = np.sqrt(np.maximum(squares[:, None] + squares - 2 * X @ X.T, 0))
+        fifth = np.sort(distance, axis=1)[:, 5]
+        compared = 0
+        for c in np.unique(cells):
+            own = X[cells == c]
+            gap = X - np.clip(X, own.min(0), own.max(0))
+            bound = np.sqrt((gap**2).sum(1))
+            assert np.all(bound[:, None] <= distance[:, cells == c] + 1e-6)
+            compared += (bound <= fifth).sum() * len(own)
+        shares.append(compared / n**2)
+    assert shares[0] < 0.5 and shares[1] < 0.25, shares
+
+
 def test_exact_neighbors_with_small_chunks_and_ties(spark, monkeypatch):
     from riskloom.operators import neighbors
 
@@ -79,7 +103,7 @@ def test_exact_neighbors_with_small_chunks_and_ties(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "CHUNK_ROWS", 7)
     want = _brute_force([{"row_id": r, "features": f} for r, f in rows])
     got = {}
-    for r in minority_neighbors(df, k=5, max_pivots=9).collect():
+    for r in minority_neighbors(df, k=5, max_cells=9).collect():
         got.setdefault(r["row_id"], []).append((r["rank"], r["neighbor_row_id"], r["distance"]))
     assert set(got) == set(want)
     for rid, items in got.items():
