@@ -197,7 +197,9 @@ def _with_neighbours(pages: DataFrame) -> DataFrame:
     Each ``part`` also has the pages next to it on either side, with ``guest`` set, so that
     a page meets the same neighbours however the pages are dealt out.
     """
-    keys = pages.select("host", "path", "page_id").repartitionByRange(*_ORDER).withColumn("part", F.spark_partition_id())
+    # The session's number, as Spark would join parts by the size of the keys, not of the pages.
+    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = pages.select("host", "path", "page_id").repartitionByRange(parts, *_ORDER).withColumn("part", F.spark_partition_id())
     key = F.struct(*_ORDER)
     # Two keys for every part of the table.
     ends = sorted(tuple(map(_comparable, r)) for r in keys.groupBy("part").agg(F.min(key).alias("first"), F.max(key).alias("last")).select("first", "last").collect())

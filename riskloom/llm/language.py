@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from itertools import islice
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.common import slices, tokenizer_file
 from riskloom.session import stored
 
-LETTERS = re.compile(r"[^\W\d_]+")
+_RUNS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 #: Probabilities carry this factor for each character, which keeps products near 1.
 SCALE = 12.0
@@ -34,6 +34,12 @@ RESCALE, CELLS = 32, 60_000
 MOST_KEPT = 150_000
 
 
+def letter_runs(text: str) -> list[str]:
+    """Runs of letters in lower case.  The pattern also takes signs such as ½ and ², which are none."""
+    found = _RUNS.findall(text.lower())
+    return found if "".join(found).isalpha() else ["".join(run) for w in found for alpha, run in groupby(w, str.isalpha) if alpha]
+
+
 @dataclass
 class Pieces:
     """The vocabulary as sorted hashes; ``order`` gives a piece's number and ``lengths`` its characters."""
@@ -47,7 +53,7 @@ class Pieces:
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         texts = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        kept = sorted({t for t in texts if t == t.lower() and LETTERS.fullmatch(t.removeprefix("▁"))})
+        kept = sorted({t for t in texts if t == t.lower() and t.removeprefix("▁").isalpha()})
         hashes = np.array([cls._hash(t) for t in kept], np.uint64)
         order = np.argsort(hashes)
         return cls(hashes[order], np.array([len(t) for t in kept])[order])
@@ -175,19 +181,21 @@ class LanguageModel:
 def fit(labelled: DataFrame, vocabulary: str = "piece_bpe_32k.model", folder: str | None = None, max_docs: int = 20_000, rounds: int = 3) -> LanguageModel:
     """Fit piece probabilities on ``text`` and ``lang`` of ``labelled``.
 
-    Rows with a null text or language are left out.  Of more than ``max_docs``
-    rows, a part of about that size is drawn by a hash of the text; the driver
-    sees only one number per piece and language.
+    Rows with a null text or language are left out.  A language with more rows than its equal part
+    of ``max_docs`` is drawn down to about that part by a hash of the text, so rare languages
+    keep all of theirs; the driver sees only one number per piece and language.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    share = min(1.0, max_docs / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    sizes = rows.groupBy("lang").count()
+    part = max_docs / max(1, sizes.count())
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < part / F.col("count") * (1 << 30)
+    rows = rows.join(F.broadcast(sizes), "lang").where(drawn).select("text", "lang")  # one row per language
 
     def words_of(batches):
         for batch in slices(batches):
             seen = Counter()
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-                seen.update((lang, w) for w in LETTERS.findall(text.lower()))
+                seen.update((lang, w) for w in letter_runs(text))
             yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in seen], pa.string()) for i in (0, 1)] + [pa.array(seen.values(), pa.int64())], ["lang", "word", "n"])
 
     words = stored(rows.mapInArrow(words_of, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
@@ -233,7 +241,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])], max_bytes=2 << 20):
             if len(numbers) > MOST_KEPT:
                 numbers, logs = {}, logs[:0]
-            codes = [np.array([numbers.setdefault(w, len(numbers)) for w in LETTERS.findall((t or "").lower())], np.int32) for t in part.column("text").to_pylist()]
+            codes = [np.array([numbers.setdefault(w, len(numbers)) for w in letter_runs(t or "")], np.int32) for t in part.column("text").to_pylist()]
             if known.languages:
                 logs = np.vstack([logs, score_words(list(islice(numbers, len(logs), None)), pieces, known.table)])
             for own in codes:

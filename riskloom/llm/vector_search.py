@@ -3,9 +3,9 @@
 Centroids are fitted on a bounded sample by splitting clusters until all are
 small, so the lists stay balanced.  Every vector goes to its nearest list and, near a
 boundary, to others that are almost as near; an in-memory neighbour graph of the
-centroids finds them.  A query reads the lists with the nearest centroids.  How many is not
-fixed: a sample of queries is compared with all vectors, and enough lists are
-read to find ``RECALL`` of the sample's neighbours.  Equal vectors are
+centroids finds them.  A query walks the same graph and reads the lists whose centroids are within
+a ratio of its nearest one's distance.  The ratio is not fixed: a sample of queries is
+compared with all vectors, and it is wide enough to find ``RECALL`` of the sample's neighbours.  Equal vectors are
 kept once with their smallest ids, and long lists are cut into blocks, so
 no group of copies meets in one task.
 """
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from riskloom.session import stored
 
-#: Queries compared with all vectors to choose the number of lists to read, and the share of their neighbours to find.
-SAMPLE_QUERIES, RECALL = 256, 0.95
+#: Queries compared with all vectors to choose the ratio of distances, and the share of their neighbours to find.
+SAMPLE_QUERIES, RECALL = 256, 0.94
 #: Queries that meet a block of a list in one task, and numbers in one batch of queries.
 QUERY_ROWS, BATCH_NUMBERS = 1 << 16, 4 << 20
 
@@ -76,9 +76,22 @@ class Centroids:
                 return found, np.sqrt(np.maximum(0, 2 - 2 * near))
             near = grown
 
-    def ranked(self, vectors: np.ndarray) -> np.ndarray:
-        """Numbers of all centroids, nearest first."""
-        return np.argsort(-(vectors @ self.points.T), axis=1, kind="stable")
+    def within(self, vectors: np.ndarray, ratio: float, width: int = 32) -> tuple[np.ndarray, np.ndarray]:
+        """Row and centroid of every centroid found within ``ratio`` times the distance of the row's nearest."""
+        rows, centroids, open_ = [], [], np.arange(len(vectors))
+        while len(open_):
+            some, step = [], max(1, BATCH_NUMBERS // (vectors.shape[1] * (width + max(8, width // 4) * self.links.shape[1])))
+            for start in range(0, len(open_), step):
+                own = open_[start : start + step]
+                found, far = self.search(vectors[own], width)
+                near = far <= ratio * far[:, :1] + 1e-12
+                done = ~near[:, -1] | (width >= len(self.points))  # else there may be more: search wider
+                row, at = np.nonzero(near & done[:, None])
+                rows.append(own[row])
+                centroids.append(found[row, at])
+                some.append(own[~done])
+            open_, width = np.concatenate(some), 2 * width
+        return np.concatenate([np.zeros(0, np.int64), *rows]), np.concatenate([np.zeros(0, np.int64), *centroids])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -96,10 +109,11 @@ def usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & ~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _probes_for_recall(postings: DataFrame, sample: pa.Table, centroids: Centroids, k: int, copies: int) -> int:
-    """Lists that a query has to read to find ``RECALL`` of its k nearest rows, measured on a sample."""
+def _ratio_for_recall(postings: DataFrame, sample: pa.Table, centroids: Centroids, k: int, copies: int) -> float:
+    """Ratio of centroid distances within which ``RECALL`` of the k nearest rows are found, measured on a sample of queries."""
     asked, points = sample["vec_id"].to_pylist(), _unit(_matrix(sample["v"]))
-    place = np.argsort(centroids.ranked(points), axis=1)
+    far = np.sqrt(np.maximum(0, 2 - 2 * points @ centroids.points.T))
+    ratios = far / np.maximum(far.min(axis=1, keepdims=True), 1e-12)
 
     def search(batches):
         for batch in batches:
@@ -107,17 +121,17 @@ def _probes_for_recall(postings: DataFrame, sample: pa.Table, centroids: Centroi
             like = points @ _unit(_matrix(batch.column("v"))).T
             most = min((k + 1) * copies, len(ids))  # a vector is in so many lists at most
             best = np.argpartition(-like, most - 1, axis=1)[:, :most]
-            out = [(q, i, like[n, j], place[n, lists[j]] + 1) for n, q in enumerate(asked) for j in best[n] for i in ids[j] if i != q]
-            yield pa.RecordBatch.from_arrays([pa.array([o[c] for o in out], t) for c, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.int64()))], ["query_id", "vec_id", "score", "lists"])
+            out = [(q, i, like[n, j], float(ratios[n, lists[j]])) for n, q in enumerate(asked) for j in best[n] for i in ids[j] if i != q]
+            yield pa.RecordBatch.from_arrays([pa.array([o[c] for o in out], t) for c, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.float64()))], ["query_id", "vec_id", "score", "ratio"])
 
-    found = postings.mapInArrow(search, "query_id long, vec_id long, score double, lists long")
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.min("lists").alias("lists"))
+    found = postings.mapInArrow(search, "query_id long, vec_id long, score double, ratio double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.min("ratio").alias("ratio"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    needed = np.sort(found.withColumn("rank", rank).where(F.col("rank") <= k).select("lists").toArrow()["lists"].to_numpy())
-    return int(needed[math.ceil(RECALL * len(needed)) - 1]) if len(needed) else 1
+    needed = np.sort(found.withColumn("rank", rank).where(F.col("rank") <= k).select("ratio").toArrow()["ratio"].to_numpy())
+    return float(needed[math.ceil(RECALL * len(needed)) - 1]) if len(needed) else 1.0
 
 
-def nearest(vectors: DataFrame, queries: Column, k: int = 5, sample: int = 50_000, list_size: int = 128, copies: int = 4, near: float = 1.1, probes: int | None = None, block: int = 8192) -> DataFrame:
+def nearest(vectors: DataFrame, queries: Column, k: int = 5, sample: int = 50_000, list_size: int = 128, copies: int = 4, near: float = 1.1, ratio: float | None = None, block: int = 8192) -> DataFrame:
     """The ``k`` nearest rows found for every row that ``queries`` selects, by cosine.
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Returns ``query_id``, ``rank``, ``vec_id``
@@ -126,7 +140,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, sample: int = 50_00
 
     ``sample`` bounds the vectors that centroids are fitted on; ``list_size`` is the aim for each list.
     A vector goes to ``copies`` lists at most, within ``near`` times its nearest
-    distance; a query reads ``probes`` lists, by default as many as measured recall asks for.
+    distance; a query reads the lists within ``ratio`` times its nearest distance, by default as far as measured recall asks for.
     """
     spark = vectors.sparkSession
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(F.col("vec_id").cast("long"), F.transform("embedding", lambda x: x.cast("double")).alias("v"), queries.alias("asks"))
@@ -153,25 +167,28 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, sample: int = 50_00
 
     postings = stored(distinct.select("ids", "v").mapInArrow(place, "list int, ids array<long>, v array<double>"), "postings")
     asking = rows.where("asks").select("vec_id", "v").distinct()
-    if probes is None:
+    if ratio is None:
         some = asking.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_QUERIES).toArrow()
-        probes = _probes_for_recall(postings, some, centroids, k, copies) if some.num_rows else 1
-    chunks = max(1, math.ceil(asking.count() / QUERY_ROWS))
+        ratio = _ratio_for_recall(postings, some, centroids, k, copies) if some.num_rows else 1.0
 
     def read(batches):
         for batch in batches:
-            width = len(batch.column("v")[0]) if batch.num_rows else 1
-            step = max(1, min(512, BATCH_NUMBERS // (probes * width)))
-            for start in range(0, batch.num_rows, step):
-                part = batch.slice(start, step)
-                found = index.value.ranked(_unit(_matrix(part.column("v"))))[:, :probes]
-                row = pa.array(np.repeat(np.arange(len(found)), found.shape[1]))
-                yield pa.RecordBatch.from_arrays([pa.array(found.ravel(), pa.int32()), part.column("vec_id").take(row), part.column("v").take(row)], ["list", "vec_id", "v"])
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                row, found = index.value.within(_unit(_matrix(part.column("v"))), ratio)
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), part.column("vec_id").take(pa.array(row)), part.column("v").take(pa.array(row))], ["list", "vec_id", "v"])
 
-    blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    postings = postings.join(F.broadcast(blocks), "list").select("list", F.pmod(F.xxhash64("v"), F.col("blocks")).cast("int").alias("block"), F.explode(F.sequence(F.lit(1), F.lit(chunks))).alias("chunk"), "ids", "v")
     asked = asking.mapInArrow(read, "list int, vec_id long, v array<double>")
-    asked = asked.join(F.broadcast(blocks.toDF("list", "parts")), "list").select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("block"), (F.pmod(F.xxhash64("vec_id"), F.lit(chunks)) + 1).cast("int").alias("chunk"), "vec_id", "v")
+    # One row per list: its vectors are cut into blocks, and the queries that read it into chunks.
+    blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    chunks = asked.groupBy("list").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("chunks"))
+    layout = F.broadcast(stored(blocks.join(chunks, "list"), "layout"))
+
+    def every(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    postings = postings.join(layout, "list").select("list", F.pmod(F.xxhash64("v"), F.col("blocks")).cast("int").alias("block"), every("chunks").alias("chunk"), "ids", "v")
+    asked = asked.join(layout, "list").select("list", every("blocks").alias("block"), F.pmod(F.xxhash64("vec_id"), F.col("chunks")).cast("int").alias("chunk"), "vec_id", "v")
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         out = [[], [], []]

@@ -309,3 +309,13 @@ def test_page_texts_do_not_depend_on_partitions(spark):
     texts = {page_id: text for page_id, text, _ in found[0]}
     assert all(texts[i] == f"Own text {i}" for i in range(32) if i != 11)
     assert texts[11] == "Menu of c\nOffer c\nOwn text 11\nTerms" and texts[None] == "alone"
+
+
+def test_only_letters_make_words_and_rare_languages_are_learned(spark):
+    assert language.letter_runs("½ ² ٣ _ 12") == [] and language.letter_runs("Ab½cd É2") == ["ab", "cd", "é"]
+    # Made-up texts in two languages, one of them rare.
+    rows = [(f"the house and the garden {i}", "en") for i in range(400)] + [("das haus und der garten", "de")]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"), max_docs=40)
+    assert model.languages == ["de", "en"]
+    asked = spark.createDataFrame([(1, "½ ²"), (2, "und das haus")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify(asked, model).collect()} == {1: "und", 2: "de"}
