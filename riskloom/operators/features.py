@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.time import age_group, day_of_week, hours_between, time_category
 from riskloom.operators import entity
 from riskloom.operators.sequence import user_sequence
-from riskloom.session import checkpoint_root
+from riskloom.session import stored
 
 COMMON_BROWSERS = ["Chrome", "Safari", "Firefox"]
 
@@ -85,10 +85,9 @@ def features_base(located: DataFrame, extended: bool = False, fit: DataFrame | N
     """
     extra = [value_per_hour_column(), is_common_browser_column(), time_category_column()] if extended else []
     # The located rows feed six branches (two window inputs and three entity
-    # aggregates); materialise them once in the checkpoint folder instead of
-    # re-running cleaning and the range join in every branch.
-    checkpoint_root(located.sparkSession)
-    located = located.checkpoint()
+    # aggregates); store them once instead of re-running cleaning and the range
+    # join in every branch.  Each branch then reads its own columns only.
+    located = stored(located, "located")
     rows = located.select(
         "*",
         *calendar_columns(),

@@ -4,7 +4,7 @@
 purchases and card payments, locates purchases, reports fraud by country,
 builds the base features and writes all of them plus a one-row run summary
 under one output folder, replacing what was there.  Located purchases are
-checkpointed once because four outputs reuse them.
+stored once because four outputs reuse them.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from riskloom.operators import cleaning, features, geo, rates
 from riskloom.plans.cleaning import CLEAN_CREDIT_SQL
 from riskloom.plans.features import FEATURES_BASE_SQL
 from riskloom.schemas import PURCHASES
-from riskloom.session import checkpoint_root, work_dir
+from riskloom.session import stored, work_dir
 from riskloom.sources import tables
 from riskloom.sources.csv_files import read_csv_table, write_csv_table
 
@@ -73,12 +73,12 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_batch(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Run the batch job into ``out`` and return the run summary read back."""
-    checkpoint_root(spark)
-    clean = cleaning.clean_transactions(tables.purchases(spark, folder)).checkpoint()
+    clean = cleaning.clean_transactions(tables.purchases(spark, folder))
     credit = cleaning.clean_credit(tables.card_payments(spark, folder))
     clean.write.mode("overwrite").parquet(f"{out}/fraud_clean")
+    clean = spark.read.schema(clean.schema).parquet(f"{out}/fraud_clean")
     credit.write.mode("overwrite").parquet(f"{out}/creditcard_clean")
-    located = geo.ip_country_join(clean, tables.ip_country_ranges(spark, folder)).checkpoint()
+    located = stored(geo.ip_country_join(clean, tables.ip_country_ranges(spark, folder)), "located")
     rates.fraud_by_country(located).write.mode("overwrite").parquet(f"{out}/country_fraud_analysis")
     engineered = features.features_base(located)
     engineered.write.mode("overwrite").parquet(f"{out}/fraud_data_engineered")

@@ -3,9 +3,9 @@ and the saved preprocessing state.
 
 Model rows are the extended features of leniently cleaned, located purchases
 whose label and sixteen numeric model columns are present.  The split is
-checkpointed once (a reliable checkpoint in the session's checkpoint folder),
-so fitting, transforming and oversampling reuse it without recomputing the
-features and survive lost executors.
+stored once as Parquet in the session's shared folder, so fitting, transforming
+and oversampling read the columns they need without recomputing the
+features, and survive lost executors.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from riskloom.operators import encoding, entity, split
 from riskloom.operators.neighbors import minority_neighbors as neighbor_search
 from riskloom.operators.smote import smote
 from riskloom.plans.features import features_extended, located_lenient
-from riskloom.session import checkpoint_root, work_dir
+from riskloom.session import stored, work_dir
 from riskloom.sources import csv_lines, tables
 
 SEED = 42
@@ -26,10 +26,9 @@ SMOTE_RATIO = 0.3
 
 
 def split_model_rows(spark: SparkSession, folder: str, seed: int = SEED, test_size: float = TEST_SIZE) -> DataFrame:
-    """Model rows with their 'train' / 'test' assignment, checkpointed."""
-    checkpoint_root(spark)
-    rows = encoding.model_rows(features_extended(spark, folder)).checkpoint()
-    return split.stratified_split(rows, test_size=test_size, seed=seed).checkpoint()
+    """Model rows with their 'train' / 'test' assignment, as a stored table."""
+    rows = stored(encoding.model_rows(features_extended(spark, folder)), "model-rows")
+    return stored(split.stratified_split(rows, test_size=test_size, seed=seed), "split-rows")
 
 
 def fitted(spark: SparkSession, folder: str) -> tuple[DataFrame, encoding.FittedPreprocessor]:
@@ -54,7 +53,7 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def assembled(spark: SparkSession, folder: str) -> DataFrame:
     rows, state = fitted(spark, folder)
-    return encoding.assemble(rows, state).checkpoint()
+    return stored(encoding.assemble(rows, state), "vectors")
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +115,8 @@ def persist_state(spark: SparkSession, folder: str, out: str) -> encoding.Fitted
     the user, device and country statistics behind the features under ``out``."""
     rows, state = fitted(spark, folder)
     encoding.save_state(spark, state, out)
-    history = located_lenient(spark, folder).select("user_id", "device_id", "country", "purchase_value", "class").checkpoint()
+    history = located_lenient(spark, folder).select("user_id", "device_id", "country", "purchase_value", "class")
+    history = stored(history, "history")
     for key, table in entity.statistics_tables(history).items():
         table.write.mode("overwrite").parquet(f"{out}/statistics/{key}")
     rows.select("row_id", "class", "split").write.mode("overwrite").parquet(f"{out}/split")
@@ -148,7 +148,7 @@ def preprocessor_apply(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "preprocessor")
     persist_state(spark, folder, out)
     # The parsed delivery is the ingest boundary: materialise it once.
-    new = csv_lines.purchases_from_lines(tables.export_lines(spark, folder)).checkpoint()
+    new = stored(csv_lines.purchases_from_lines(tables.export_lines(spark, folder)), "delivery")
     return apply_state(spark, out, new, tables.ip_country_ranges(spark, folder))
 
 
@@ -162,7 +162,7 @@ def training_set_build(spark: SparkSession, folder: str) -> DataFrame:
     rows, state = fitted(spark, folder)
     encoding.save_state(spark, state, f"{out}/preprocessor")
     rows.select("row_id", "class", "split").write.mode("overwrite").parquet(f"{out}/preprocessor/split")
-    vectors = encoding.assemble(rows, state).checkpoint()
+    vectors = stored(encoding.assemble(rows, state), "vectors")
     train = vectors.where(F.col("split") == "train").select("row_id", "class", "features")
     resampled = smote(train, ratio=SMOTE_RATIO, k=5, seed=SEED)
     resampled.write.mode("overwrite").parquet(f"{out}/train_resampled")
