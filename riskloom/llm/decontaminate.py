@@ -100,7 +100,7 @@ def _lookup(sent, shape):
         known, out = sent.value, []
         number = known.vocabulary.get
         earlier = iter(before.to_pylist())
-        for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])], max_bytes=16 << 20):
+        for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])], max_bytes=4 << 20):
             split = [words(t) for t in part.column("text").to_pylist()]
             ids = np.fromiter((number(w, 0) for own in split for w in (*own, b"")), np.uint32)
             starts = np.concatenate([[0], np.cumsum([len(own) + 1 for own in split])])
