@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import profile, rates
+from riskloom.operators import profile, rates, segments
 from riskloom.plans.cleaning import clean_transactions
-from riskloom.plans.features import FEATURES_BASE_SQL
+from riskloom.plans.features import FEATURES_BASE_SQL, FEATURES_EXTENDED_SQL, features_extended
 from riskloom.plans.location import FRAUD_BY_COUNTRY_SQL, located_purchases
 from riskloom.sources import tables
 
@@ -355,3 +355,25 @@ def card_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+SEGMENT_COLUMNS = ["source", "browser", "sex", "country", "time_category", "age_group"]
+_SEGMENT_BITS = {c: 1 << (len(SEGMENT_COLUMNS) - 1 - i) for i, c in enumerate(SEGMENT_COLUMNS)}
+
+RISKY_SEGMENTS_SQL = f"""
+WITH cube AS (
+  SELECT {", ".join(SEGMENT_COLUMNS)}, grouping({", ".join(SEGMENT_COLUMNS)}) AS free, count(*) AS n, avg(class) AS rate
+  FROM ({FEATURES_EXTENDED_SQL}) f WHERE class IS NOT NULL GROUP BY CUBE ({", ".join(SEGMENT_COLUMNS)})
+), s AS (
+  SELECT * FROM cube WHERE n >= 100 AND {" AND ".join(f"(free & {bit} <> 0 OR {c} IS NOT NULL)" for c, bit in _SEGMENT_BITS.items())}
+)
+SELECT {", ".join(f"s.{c}" for c in SEGMENT_COLUMNS)}, s.n AS transaction_count, s.rate AS fraud_rate, max(b.rate) AS broader_fraud_rate
+FROM s JOIN s b ON b.free & s.free = s.free AND bit_count(b.free) = bit_count(s.free) + 1
+  AND {" AND ".join(f"(b.free & {bit} <> 0 OR b.{c} = s.{c})" for c, bit in _SEGMENT_BITS.items())}
+GROUP BY ALL HAVING s.rate > max(b.rate)
+"""
+
+
+def risky_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations of customer and purchase attributes whose fraud rate exceeds that of every broader group."""
+    return segments.risky_segments(features_extended(spark, folder), SEGMENT_COLUMNS)
