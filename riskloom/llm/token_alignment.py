@@ -72,6 +72,17 @@ class PieceTokens:
         return self.model.encode(text)
 
 
+def _interleaved(packed: list[np.ndarray], i: list[int], j: list[int]) -> list[bytes]:
+    """Ids of every window as bytes, the right side's as negative numbers; windows begin at ``i`` and ``j``."""
+    (a, b), size_a, size_b = packed, np.diff(i), np.diff(j)
+    ends_a, ends_b = np.cumsum(size_a), np.cumsum(size_b)
+    ids = np.empty(len(a) + len(b), np.int32)
+    ids[np.arange(len(a)) + np.repeat(ends_b - size_b, size_a)] = a
+    ids[np.arange(len(b)) + np.repeat(ends_a, size_b)] = ~b
+    data, cuts = ids.tobytes(), [0, *(4 * (ends_a + ends_b)).tolist()]
+    return [data[start:end] for start, end in zip(cuts, cuts[1:])]
+
+
 class Aligner:
     """Aligns texts and keeps what it learned about windows of token ids."""
 
@@ -82,7 +93,8 @@ class Aligner:
         self.names = [[str(i) for i in range(len(side.tokens))] for side in self.sides]
         self.sizes = [sizes.tolist() for sizes in self.lengths]
         #: By the ids of both sides, as bytes: a window's groups as text and its links as 64-bit numbers.
-        self.known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+        self.groups: dict[bytes, str] = {}
+        self.links: dict[bytes, bytes] = {}
         self.kept = 0
 
     def window(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
@@ -117,17 +129,17 @@ class Aligner:
         starts = [(np.cumsum(sizes[own]) - sizes[own])[cut] for sizes, own, cut in zip(self.lengths, packed, cuts)]
         _, i, j = np.intersect1d(*starts, assume_unique=True, return_indices=True)
         i, j = [*cuts[0][i].tolist(), len(ids[0])], [*cuts[1][j].tolist(), len(ids[1])]
+        windows = _interleaved(packed, i, j)
         if self.kept > _MOST_KEPT:
-            self.known, self.kept = {}, 0
-        known, (a, b), groups, links = self.known, (own.tobytes() for own in packed), [], []
-        for x, nx, y, ny in zip(i, i[1:], j, j[1:]):
-            key = a[4 * x : 4 * nx], b[4 * y : 4 * ny]
-            found = known.get(key)
-            if found is None:
-                known[key] = found = self.window(ids[0][x:nx], ids[1][y:ny])
-                self.kept += nx - x
-            groups.append(found[0])
-            links.append(found[1])
+            self.groups, self.links, self.kept = {}, {}, 0
+        groups = list(map(self.groups.get, windows))
+        if None in groups:
+            for n, (window, known) in enumerate(zip(windows, groups)):
+                if known is None:
+                    groups[n], links = self.window(ids[0][i[n] : i[n + 1]], ids[1][j[n] : j[n + 1]])
+                    self.groups[window], self.links[window] = groups[n], links
+                    self.kept += i[n + 1] - i[n]
+        links = map(self.links.__getitem__, windows)
         pairs, counts = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
         return len(ids[0]), len(ids[1]), int(counts.sum()), ";".join(groups), pairs, counts
 
