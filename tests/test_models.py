@@ -67,7 +67,7 @@ def folds(spark):
     rows = []
     for i in range(400):
         label = int(i % 10 == 0)
-        rows.append((i, label, i // 10 % 5 + 1, rng.gauss(2.0 * label, 1.0) if rng.random() > 0.1 else None, rng.gauss(0, 1)))
+        rows.append((i, label, i // 10 % 2 + 1, rng.gauss(2.0 * label, 1.0) if rng.random() > 0.1 else None, rng.gauss(0, 1)))
     return spark.createDataFrame(rows, "row_id long, class int, fold int, a double, b double")
 
 
