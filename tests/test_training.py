@@ -91,6 +91,30 @@ def test_boxes_leave_few_cells_to_search():
     assert shares[0] < 0.5 and shares[1] < 0.25, shares
 
 
+def test_a_query_is_compared_with_few_rows_at_any_size(monkeypatch):
+    from riskloom.operators import neighbors
+
+    compared, squares = [0], neighbors._Members._squares
+
+    def counted(self, *args):
+        out = squares(self, *args)
+        compared[0] += out.size
+        return out
+
+    monkeypatch.setattr(neighbors._Members, "_squares", counted)
+    rng, per_query = np.random.default_rng(6), []
+    for n in (4000, 32000):
+        # Made-up rows: skewed numbers and one-hot categories.
+        X = np.hstack([rng.lognormal(size=(n, 4)), *(np.eye(size)[rng.integers(0, size, n)] for size in (3, 5))])
+        ids, asked, compared[0] = rng.permutation(n), X[:200], 0
+        q, found, distance = neighbors._Members(ids, X).nearest(ids[:200], asked, 5, np.full(200, np.inf))
+        per_query.append(compared[0] / 200)
+        exact = np.sqrt(((asked[:, None] - X[None]) ** 2).sum(axis=2))
+        assert np.array_equal(q, np.repeat(ids[:200], 5))
+        assert np.allclose(distance.reshape(-1, 5), np.sort(exact, axis=1)[:, 1:6])
+    assert per_query[1] < 2 * per_query[0] and per_query[1] < 32000 / 8, per_query
+
+
 def test_exact_neighbors_with_small_chunks_and_ties(spark, monkeypatch):
     from riskloom.operators import neighbors
 
