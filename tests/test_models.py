@@ -7,8 +7,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
+from riskloom.operators import classifier
 from riskloom.operators.evaluation import evaluate
 from riskloom.operators.split import stratified_folds
 from riskloom.plans import models, training
@@ -120,3 +122,15 @@ def test_explanations_add_up_to_the_score(spark, mid_dir):
         assert all(len(s) == 1 for s in seen.values())
     (x1, y1), (x2, y2), (x3, y3) = sorted({(values[i]["age"], p["age"]) for i, p in by_row.items()})[:3]
     assert (y2 - y1) * (x3 - x2) == pytest.approx((y3 - y2) * (x2 - x1), abs=1e-9)
+
+
+def test_learners_get_sparse_vectors_in_even_parts(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "PART_ROWS", 10)
+    # Made-up one-hot rows.
+    data = [(i % 2, [float(i), *(float(i % 40 == j) for j in range(40))]) for i in range(1, 1001)]
+    found = classifier.training_vectors(spark.createDataFrame(data, "class int, features array<double>").coalesce(1))
+    rows = found.collect()
+    assert sorted((int(r["label"]), r["features"].toArray().tolist()) for r in rows) == sorted(data)
+    assert all(isinstance(r["features"], SparseVector) for r in rows)
+    parts = [r[0] for r in found.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert len(parts) >= 100 / 2 and max(parts) <= 20
