@@ -16,6 +16,25 @@ def vectors(spark, small_dir):
     return training.assembled(spark, small_dir)
 
 
+def test_vectors_are_not_stored(vectors):
+    # Only the model rows are: whole arrays take longer to write and read than to make.
+    assert vectors.inputFiles() and all("/split-rows-" in path for path in vectors.inputFiles())
+
+
+def test_indicators_mark_one_category_or_none(spark):
+    from riskloom.operators.encoding import _indicator_block
+
+    rows = spark.createDataFrame([(1,), (2,), (3,), (None,)], "at int").select("at", _indicator_block(F.col("at"), 3).alias("block"))
+    assert {r["at"]: r["block"] for r in rows.collect()} == {1: [1.0, 0.0, 0.0], 2: [0.0, 1.0, 0.0], 3: [0.0, 0.0, 1.0], None: [0.0, 0.0, 0.0]}
+
+
+@pytest.mark.parametrize("bad", [None, float("nan")])
+def test_smote_rejects_missing_features(spark, bad):
+    data = [(i, int(i >= 100), [float(i), 1.0]) for i in range(110)] + [(500, 0, [1.0, bad])]
+    with pytest.raises(ValueError, match="missing"):
+        smote(spark.createDataFrame(data, "row_id long, class int, features array<double>"), ratio=0.3)
+
+
 def _brute_force(rows, k=5):
     ids = np.array([r["row_id"] for r in rows])
     X = np.array([r["features"] for r in rows])
