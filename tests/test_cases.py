@@ -221,6 +221,21 @@ def test_split_sizes_are_exact(spark):
     assert sorted(out.collect()) == sorted(again.collect())
 
 
+def test_split_places_each_row_by_itself(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(1000).selectExpr("id AS row_id", "int(id < 50) AS class").write.parquet(path)
+    out = split.stratified_split(spark.read.parquet(path), test_size=0.2, seed=42)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_split_sizes_are_exact_with_repeated_and_missing_ids(spark):
+    rows = [(None if i % 10 == 0 else i % 4, int(i < 50)) for i in range(1000)]
+    out = split.stratified_split(spark.createDataFrame(rows, "row_id long, class int"), test_size=0.2, seed=42)
+    got = {(r["class"], r["split"]): r["count"] for r in out.groupBy("class", "split").count().collect()}
+    assert got == {(0, "train"): 760, (1, "train"): 40, (0, "test"): 190, (1, "test"): 10}
+
+
 def test_selection_does_not_depend_on_bucket_count(spark):
     df = spark.createDataFrame([(i, i % 3) for i in range(3000)], "row_id long, class int")
     quotas = {0: 517, 1: 3, 2: 999}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -239,6 +241,19 @@ def test_saved_state_reproduces_the_vectors(spark, small_dir, tmp_path):
     assert a == b
 
 
+def test_saving_the_state_stores_the_purchases_once(spark, small_dir, tmp_path):
+    from riskloom.session import checkpoint_root
+
+    def stored() -> set[str]:
+        root = checkpoint_root(spark).removeprefix("file:")
+        return {name for name in os.listdir(root) if name.rpartition("-")[0]}
+
+    before = stored()
+    training.persist_state(spark, small_dir, str(tmp_path / "state"))
+    new = sorted(name.rpartition("-")[0] for name in stored() - before if not name.startswith("rdd"))
+    assert new == ["located", "split-rows"]
+
+
 def test_balance_of_the_training_stages(spark, small_dir):
     rows = training.split_model_rows(spark, small_dir)
     counts = {(r["split"], r["class"]): r["count"] for r in rows.groupBy("split", "class").count().collect()}
