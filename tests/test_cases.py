@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -221,6 +222,14 @@ def test_split_sizes_are_exact(spark):
     assert sorted(out.collect()) == sorted(again.collect())
 
 
+def test_address_parsing_is_small_enough_to_be_compiled(spark):
+    ranges = spark.createDataFrame([(1, "1.2.3.4", "1.2.3.9", "A")], "range_id long, lower_bound_ip_address string, upper_bound_ip_address string, country string")
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    code = geo.ip_ranges_prepare(ranges)._jdf.queryExecution().explainString(mode)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods
+
+
 def test_split_places_each_row_by_itself(spark, tmp_path):
     path = str(tmp_path / "rows")
     spark.range(1000).selectExpr("id AS row_id", "int(id < 50) AS class").write.parquet(path)
