@@ -136,6 +136,42 @@ def test_a_query_is_compared_with_few_rows_at_any_size(monkeypatch):
     assert per_query[1] < 2 * per_query[0] and per_query[1] < 32000 / 8, per_query
 
 
+def test_missing_categories_keep_rows_out_of_a_search(monkeypatch):
+    from riskloom.operators import neighbors
+
+    compared, squares = [0], neighbors._Members._squares
+
+    def counted(self, *args):
+        out = squares(self, *args)
+        compared[0] += out.size
+        return out
+
+    monkeypatch.setattr(neighbors._Members, "_squares", counted)
+    rng, n = np.random.default_rng(8), 16000
+    # Made-up rows: numbers, and five one-hot categories.
+    X = np.hstack([rng.normal(size=(n, 4)), *(np.eye(size)[rng.integers(0, size, n)] for size in (3, 5, 2, 6, 4))])
+    q, found, distance = neighbors._Members(np.arange(n), X).nearest(np.arange(1000), X[:1000], 5, np.full(1000, np.inf))
+    exact = np.sqrt(((X[:50, None] - X[None]) ** 2).sum(axis=2))
+    assert np.allclose(distance.reshape(-1, 5)[:50], np.sort(exact, axis=1)[:, 1:6])
+    assert compared[0] / 1000 < n / 8, compared[0] / 1000
+
+
+@pytest.mark.parametrize("values", [(0.0, 1.0), (-1.5, 0.0, 0.5, 2.0)])
+def test_no_row_is_nearer_than_its_box(values):
+    from riskloom.operators.neighbors import _Boxes
+
+    rng = np.random.default_rng(9)
+    # Made-up rows: features that count as indicators may hold any value.
+    X, Q = (np.hstack([rng.normal(size=(n, 2)), rng.choice(values, (n, 6))]) for n in (40, 300))
+    boxes = _Boxes(3, np.arange(8) >= 2)
+    for cell in (0, 1):
+        boxes.put(cell, *boxes.measure(X[cell::2]))
+    bound, exact = boxes.squares(Q), ((Q[:, None] - X[None]) ** 2).sum(axis=2)
+    assert np.isinf(bound[:, 2]).all()
+    for cell in (0, 1):
+        assert np.all(bound[:, cell] <= exact[:, cell::2].min(axis=1) + 1e-9)
+
+
 def test_exact_neighbors_with_small_chunks_and_ties(spark, monkeypatch):
     from riskloom.operators import neighbors
 
