@@ -156,6 +156,22 @@ def test_missing_categories_keep_rows_out_of_a_search(monkeypatch):
     assert compared[0] / 1000 < n / 8, compared[0] / 1000
 
 
+def test_equally_far_rows_are_measured_in_bounded_memory():
+    import tracemalloc
+
+    from riskloom.operators import neighbors
+
+    # Every row is equally far from every other.
+    rows = neighbors._Members(np.arange(512), np.eye(512))
+    tracemalloc.start()
+    q, found, distance = rows.nearest(np.arange(512), np.eye(512), 5, np.full(512, np.inf))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(distance, 2**0.5)
+    assert found.reshape(-1, 5)[10].tolist() == [0, 1, 2, 3, 4] and found.reshape(-1, 5)[0].tolist() == [1, 2, 3, 4, 5]
+    assert peak < 400 << 20, peak
+
+
 @pytest.mark.parametrize("values", [(0.0, 1.0), (-1.5, 0.0, 0.5, 2.0)])
 def test_no_row_is_nearer_than_its_box(values):
     from riskloom.operators.neighbors import _Boxes
