@@ -219,6 +219,18 @@ def test_approximate_neighbors_recall(spark, vectors):
     assert recall >= 0.9
 
 
+def test_approximate_search_leaves_out_cells_beyond_the_distance_found(spark, monkeypatch):
+    from riskloom.operators import neighbors
+
+    kept, stored = {}, neighbors.stored
+    monkeypatch.setattr(neighbors, "stored", lambda df, name: kept.setdefault(name, stored(df, name)))
+    # Four groups far apart, and all cells allowed: no row has to look outside its own group.
+    rows = [(i, [100.0 * (i % 4), float(i // 4 % 5)]) for i in range(200)]
+    found = minority_neighbors(spark.createDataFrame(rows, "row_id long, features array<double>"), approximate=True, probes=4, max_cells=4)
+    assert found.count() == 1000
+    assert kept["second-probes"].where("size(_probe) > 0").count() == 0
+
+
 def test_too_few_minority_rows_fail(spark):
     rows = spark.createDataFrame([(i, [float(i)]) for i in range(5)], "row_id long, features array<double>")
     with pytest.raises(ValueError):
